@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from sparkledger.session import build_session
 
@@ -63,6 +64,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, Decimal):
