@@ -18,20 +18,27 @@ from sparkledger.schema import DEFAULT_COLUMNS, LEDGER_SCHEMA, LedgerColumns
 
 WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
-# CSV dialect shared by the writer and the reader so that values round-trip.
+# CSV dialect of the ledger files: header line, commas, double quotes with
+# doubled quotes inside, ISO dates, no trimming of white space.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
 
+# A null is written as an empty unquoted field and an empty string as ``""``.
+# The reader sees an empty unquoted field as :data:`NULL_MARK`, which then
+# maps to null, while ``""`` stays an empty string.  Writing refuses a text
+# value equal to the mark, so a round trip is exact or fails loudly.
+NULL_MARK = "\u0000"
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def _check_mode(mode: str) -> str:
     if mode not in WRITE_MODES:
@@ -52,8 +59,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 def csv_ready(df: DataFrame, float32: bool = False, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Cast every column to the text the CSV file will hold.
 
-    Decimals are written with ``to_char``-free plain formatting (a decimal's
-    string form never uses an exponent).  With ``float32`` the amount is first
+    Decimals are written in plain form (a decimal's string form never uses an
+    exponent).  With ``float32`` the amount is first
     turned into its nearest 32-bit float and written with the shortest digits
     that read back as that same float.
     """
@@ -67,6 +74,9 @@ def csv_ready(df: DataFrame, float32: bool = False, columns: LedgerColumns = DEF
             out.append(f.cast("double").cast("decimal(38,10)").cast("string").alias(field.name))
         elif isinstance(field.dataType, T.DecimalType):
             out.append(c.cast("string").alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            clash = F.raise_error(F.lit(f"column {field.name} holds the reserved CSV null mark"))
+            out.append(F.when(c == F.lit(NULL_MARK), clash).otherwise(c).alias(field.name))
         else:
             out.append(c)
     return df.select(*out)
@@ -82,11 +92,9 @@ def write_csv(
     """Write ``df`` as a folder of CSV files, each with one header line."""
     if float32:
         columns.require(df, "amount")
-    csv_ready(df, float32, columns).write.mode(_check_mode(mode)).options(**CSV_OPTIONS).csv(path)
+    csv_ready(df, float32, columns).write.mode(_check_mode(mode)).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = LEDGER_SCHEMA) -> DataFrame:
     """Read a CSV ledger folder back with the given names and types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option(
-        "mode", "FAILFAST"
-    ).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
