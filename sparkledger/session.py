@@ -60,3 +60,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_to_workers(*modules) -> None:
+    """Send these modules' code to Python workers with each task.
+
+    Functions and classes of a registered module are pickled by value, so
+    executors run them without the package being installed there.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        if module.__name__ not in cloudpickle.list_registry_pickle_by_value():
+            cloudpickle.register_pickle_by_value(module)
