@@ -55,8 +55,14 @@ DEFAULT_OPTIONS = IngestOptions()
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Count each (path, sheet, row) once; copies of a decoded row are identical."""
-    return rows.dropDuplicates(list(ROW_KEY))
+    """Count each (path, sheet, row) once.
+
+    Rows that agree on the key are identical copies, so a plain ``distinct``
+    does it: a hash aggregate that removes copies on the map side before the
+    shuffle (``dropDuplicates`` on the key would keep the array-valued cells
+    in a sort-based aggregate buffer instead).
+    """
+    return rows.distinct()
 
 
 def header_layout(rows: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -138,24 +144,30 @@ def complete_row(typed_names: Sequence[str]) -> Column:
     return present
 
 
-def _status_of(flagged: DataFrame) -> DataFrame:
-    """Per workbook: the first reason that rejects it and where, or no row if it is fine."""
+def _status_of(base: DataFrame, layout: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per workbook: the first reason that rejects it and where, or no row if it is fine.
+
+    Only the few offending rows are aggregated by path; every workbook's
+    header verdict comes from the one-row-per-workbook layout.
+    """
+
     def loc(flag: str) -> Column:
         return F.min(F.when(F.col(flag), F.struct(F.col("sheet_pos"), F.col("row_pos"), F.col("sheet"))))
 
-    agg = flagged.groupBy("path").agg(
-        F.max(F.coalesce(F.col("header_ok"), F.lit(False))).alias("header_ok"),
-        loc("bad_date").alias("first_bad_date"),
-        loc("bad_amount").alias("first_bad_amount"),
+    offending = (
+        flagged.filter(F.col("bad_date") | F.col("bad_amount"))
+        .groupBy("path")
+        .agg(loc("bad_date").alias("first_bad_date"), loc("bad_amount").alias("first_bad_amount"))
     )
+    paths = base.select("path").distinct()
+    agg = paths.join(layout.select("path", "header_ok"), "path", "left").join(offending, "path", "left")
+    header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     reason = (
-        F.when(~F.col("header_ok"), F.lit("bad_header"))
+        F.when(~header_ok, F.lit("bad_header"))
         .when(F.col("first_bad_date").isNotNull(), F.lit("bad_date"))
         .when(F.col("first_bad_amount").isNotNull(), F.lit("bad_amount"))
     )
-    where = F.when(
-        F.col("header_ok"), F.coalesce(F.col("first_bad_date"), F.col("first_bad_amount"))
-    )
+    where = F.when(header_ok, F.coalesce(F.col("first_bad_date"), F.col("first_bad_amount")))
     return agg.select(
         "path",
         reason.alias("reason"),
@@ -185,11 +197,10 @@ def ingest_rows(
     joined = base.join(layout, "path", "left")
     typed_cols = _typed_columns(columns, options)
     flags = _row_flags(options)
-    flagged = joined.select(
-        "path", "sheet", "sheet_pos", "row_pos", "header_ok",
-        *[c.alias(k) for k, c in flags.items()],
+    flagged = joined.filter(F.col("row_pos") > 0).select(
+        "path", "sheet", "sheet_pos", "row_pos", *[c.alias(k) for k, c in flags.items()]
     )
-    rejects = _status_of(flagged)
+    rejects = _status_of(base, layout, flagged)
     data = joined.filter(F.col("row_pos") > 0).select(
         "path",
         "sheet",
