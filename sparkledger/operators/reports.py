@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.periods import ALL_GRAINS, DEFAULT_ANCHOR, Grain, days_window_start, period_start
-from sparkledger.schema import DEFAULT_COLUMNS, MONEY_TYPE_NAME, LedgerColumns
+from sparkledger.schema import DEFAULT_COLUMNS, MONEY_SUM_TYPE_NAME, MONEY_TYPE_NAME, LedgerColumns
 
 
 def mean_to_cent(total: Column, count: Column) -> Column:
@@ -81,6 +81,37 @@ def summarize_float32(df: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -
     )
 
 
+def float32_cents(x: Column) -> Column:
+    """A 32-bit float as money the way a float-to-decimal cast in float arithmetic does it.
+
+    The float is multiplied by 100 in 32-bit arithmetic and truncated toward
+    zero; a result beyond ten digits of cents is null.
+    """
+    cents = (x.cast("float") * F.lit(100.0).cast("float")).try_cast("long")
+    fits = F.abs(cents) <= F.lit(9_999_999_999)
+    return F.when(fits, (cents.cast("decimal(12,0)") / F.lit(100)).cast(MONEY_TYPE_NAME))
+
+
+def summarize_float32_truncating(df: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The float32 summary with the original tool's float-to-money cast.
+
+    Amounts become 32-bit floats; Max and Min are the float extremes and
+    Mean is the double-precision mean of the floats rounded to a 32-bit
+    float.  Each is then multiplied by 100 in 32-bit arithmetic and truncated
+    to cents (:func:`float32_cents`), so 19.99 and 131072.01 come out as the
+    32-bit pipeline gives them rather than rounded to the nearest cent.
+    """
+    columns.require(df, "account", "currency", "amount")
+    a = F.col(columns.amount)
+    f = a.cast("float")
+    return df.groupBy(columns.account, columns.currency).agg(
+        F.sum(a).alias(columns.amount),
+        float32_cents(F.avg(f.cast("double")).cast("float")).alias("Mean"),
+        float32_cents(F.max(f)).alias("Max"),
+        float32_cents(F.min(f)).alias("Min"),
+    )
+
+
 def group_by_period(
     df: DataFrame,
     keys: Sequence[str],
@@ -164,8 +195,10 @@ def net_all_grains(
 ) -> DataFrame:
     """Several period nets in one table, tagged by a ``grain`` column.
 
-    The ledger is scanned once: each row is paired with its bucket for every
-    grain and a single aggregate does all the sums.  With
+    The ledger is scanned once and first reduced to daily totals per account
+    and currency (a map-side partial aggregate absorbs any dominant account);
+    each daily total is then paired with its bucket for every grain and a
+    second, much smaller aggregate does the sums.  With
     ``with_and_without`` every grain appears twice, tagged by a boolean
     ``excluded`` column: once with all rows and once without the rows of
     ``ignore_category``.
@@ -177,10 +210,17 @@ def net_all_grains(
     if ignore_category is not None:
         columns.require(df, "category")
     base = df if with_and_without else _without_category(df, columns, ignore_category)
-    variants = [(g, ex) for ex in ((False, True) if with_and_without else (False,)) for g in grains]
     is_ignored = (
         F.col(columns.category).eqNullSafe(F.lit(ignore_category)) if with_and_without else F.lit(False)
     )
+    # First reduce the ledger to one row per account, currency, day (and
+    # transfer flag): the bucket of every grain is a function of the day, so
+    # the per-grain sums can be taken from these daily totals, and the fan-out
+    # to several grains happens on a table bounded by accounts times days.
+    daily = base.groupBy(
+        F.col(columns.account), F.col(columns.currency), F.col(columns.date), is_ignored.alias("_ignored")
+    ).agg(F.sum(columns.amount).alias(columns.amount))
+    variants = [(g, ex) for ex in ((False, True) if with_and_without else (False,)) for g in grains]
     tagged = F.array(
         *[
             F.struct(
@@ -191,8 +231,8 @@ def net_all_grains(
             for g, ex in variants
         ]
     )
-    tagged = F.filter(tagged, lambda v: ~(v["excluded"] & is_ignored))
-    exploded = base.select(
+    tagged = F.filter(tagged, lambda v: ~(v["excluded"] & F.col("_ignored")))
+    exploded = daily.select(
         F.col(columns.account),
         F.col(columns.currency),
         F.col(columns.amount),
@@ -201,7 +241,7 @@ def net_all_grains(
     keys = ["grain", "excluded"] if with_and_without else ["grain"]
     return exploded.groupBy(
         *keys, columns.account, columns.currency, F.col("start").alias(columns.date)
-    ).agg(F.sum(columns.amount).alias(columns.amount))
+    ).agg(F.sum(columns.amount).cast(MONEY_SUM_TYPE_NAME).alias(columns.amount))
 
 
 def net_group_anchored(
@@ -222,4 +262,4 @@ def net_group_anchored(
     anchored = daily.withColumn("_anchor", first).withColumn(
         date, days_window_start(F.col(date), days, F.col("_anchor"))
     )
-    return anchored.groupBy(acc, cur, date).agg(F.sum(amount).alias(amount))
+    return anchored.groupBy(acc, cur, date).agg(F.sum(amount).cast(MONEY_SUM_TYPE_NAME).alias(amount))

@@ -41,6 +41,11 @@ def summary_float32(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summarize_float32(load(spark, folder))
 
 
+def summary_float32_bit_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """The float32 summary with the 32-bit multiply-and-truncate cast to money."""
+    return reports.summarize_float32_truncating(load(spark, folder))
+
+
 # Roles bound to the renamed columns of a ledger from another system.
 RENAMED_COLUMNS = LedgerColumns(
     date="booked_on",

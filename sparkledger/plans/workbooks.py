@@ -165,7 +165,7 @@ def workbooks_to_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATEST_WORKBOOK_VERSIONS_SQL = """
-SELECT path, max(modificationTime) AS modificationTime, arg_max(length, modificationTime) AS length,
+SELECT path, CAST(max(modificationTime) AS TIMESTAMP) AS modificationTime, arg_max(length, modificationTime) AS length,
        count(*) AS versions
 FROM workbook_files WHERE suffix(path, '.xlsx')
 GROUP BY path

@@ -24,6 +24,7 @@ TRANSFER_CATEGORY = "Pertukaran"
 MONEY = T.DecimalType(10, 2)
 MONEY_SUM = T.DecimalType(20, 2)
 MONEY_TYPE_NAME = "decimal(10,2)"
+MONEY_SUM_TYPE_NAME = "decimal(20,2)"
 
 # A money value must stay below this size to fit decimal(10,2).
 MONEY_LIMIT = 100_000_000

@@ -49,6 +49,9 @@ SHEET_LIST_SCHEMA = T.StructType(
 # Rows per Arrow batch a decoding task emits.
 BATCH_ROWS = 4096
 
+# Bytes of workbook content one decoding task takes on.
+TASK_BYTES = 32 * 1024 * 1024
+
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """List a folder tree of workbooks as a binary file table (lazily; content read on use)."""
@@ -85,6 +88,20 @@ def newest_versions(files: DataFrame) -> DataFrame:
     return xlsx_files.join(newest, ["path", "modificationTime"], "left_semi")
 
 
+def spread_workbooks(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Hash-partition workbooks by path into enough tasks for their total size.
+
+    The total comes from the ``length`` column alone (a metadata-only job), so
+    a handful of large workbooks still get their own tasks and a huge folder
+    gets tasks of about ``task_bytes`` each instead of one per core.
+    """
+    spark = files.sparkSession
+    size = F.col("length") if "length" in files.columns else F.octet_length("content")
+    total = files.agg(F.sum(size)).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(total) // task_bytes))
+    return files.repartition(parts, "path")
+
+
 def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> list[tuple]:
     """Decoded rows and issues of one workbook; a late read error discards its rows."""
     try:
@@ -123,12 +140,16 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS) -> DataFrame:
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spread: bool = True) -> DataFrame:
     """Decode the requested sheets of every workbook in ``files`` (``path``, ``content``).
 
     ``sheet_pos`` is the sheet's place in ``sheets``; a sheet named twice is
-    decoded twice.  Workbook issues come as rows with ``issue`` set.
+    decoded twice.  Workbook issues come as rows with ``issue`` set.  With
+    ``spread`` the workbooks are first spread over tasks by size
+    (:func:`spread_workbooks`).
     """
+    if spread:
+        files = spread_workbooks(files)
     sheets = list(sheets)
     ship_to_workers(xlsx, sys.modules[__name__])
     arrow_schema = pa.schema(
@@ -200,7 +221,7 @@ def list_sheets(files: DataFrame) -> DataFrame:
                 ),
             )
 
-    return files.select("path", "content").mapInArrow(sheets_of, SHEET_LIST_SCHEMA)
+    return spread_workbooks(files).select("path", "content").mapInArrow(sheets_of, SHEET_LIST_SCHEMA)
 
 
 def header_schema(decoded: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def apply_versions(
     """Decode and combine one batch of file versions and append the results under ``out``."""
     spark = batch.sparkSession
     tag = f"epoch={epoch:012d}/attempt=a{uuid.uuid4().hex}"
-    newest = wb.newest_versions(batch.select("path", "modificationTime", "content"))
+    newest = wb.newest_versions(batch.select("path", "modificationTime", "length", "content"))
     decoded_dir = f"{out}/decoded/{tag}"
     decoded = wb.decode_workbooks(newest, sheets)
     times = newest.select("path", "modificationTime")
@@ -66,7 +66,7 @@ def start_workbook_ingest(
     """Start applying the file-version stream ``versions`` to the ledger under ``out``."""
     xlsx_only = versions.filter(F.col("path").endswith(wb.WORKBOOK_SUFFIX))
     writer = (
-        xlsx_only.select("path", "modificationTime", "content")
+        xlsx_only.select("path", "modificationTime", "length", "content")
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, epoch: apply_versions(batch, out, epoch, sheets, options))
     )
