@@ -62,7 +62,7 @@ def combine_decoded(
 ) -> Combined:
     """Combine a :func:`sparkledger.sources.workbooks.decode_workbooks` result."""
     rows = decoded_rows(decoded)
-    ingested = ingest_rows(rows, columns, options, dedupe=False)
+    ingested = ingest_rows(rows, columns, options, dedupe=False, drop_rejected=False)
     candidates = [_ranked(workbook_issues(decoded)), _ranked(ingested.rejects.select("path", "reason", "sheet"))]
     rejects = (
         candidates[0].unionByName(candidates[1])

@@ -190,8 +190,14 @@ def ingest_rows(
     columns: LedgerColumns = DEFAULT_COLUMNS,
     options: IngestOptions = DEFAULT_OPTIONS,
     dedupe: bool = True,
+    drop_rejected: bool = True,
 ) -> Ingested:
-    """Type decoded rows by their workbook's header and find rejected workbooks."""
+    """Type decoded rows by their workbook's header and find rejected workbooks.
+
+    With ``drop_rejected`` false the typed rows still include rejected
+    workbooks, for callers that remove those together with rejects of their
+    own in a single anti-join.
+    """
     base = distinct_rows(rows) if dedupe else rows
     layout = header_layout(base, columns)
     joined = base.join(layout, "path", "left")
@@ -210,7 +216,7 @@ def ingest_rows(
         "width",
         *[c.alias(k) for k, c in typed_cols.items()],
     )
-    accepted = data.join(rejects.select("path"), "path", "left_anti")
+    accepted = data.join(rejects.select("path"), "path", "left_anti") if drop_rejected else data
     ledger_cols = list(typed_cols)
     typed = accepted.select("path", "sheet", "sheet_pos", "row_pos", *ledger_cols, "cells", "width")
     complete = typed.filter(complete_row(ledger_cols))
