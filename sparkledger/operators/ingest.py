@@ -252,6 +252,25 @@ def union_sheets(rows: DataFrame, sheets: Sequence[str], dedupe: bool = True) ->
     )
 
 
+def stack_by_position(frames: Sequence[DataFrame], check_headers: bool = False) -> DataFrame:
+    """Append frames loaded apart under the first one's column names, by position.
+
+    This is how later sheets join the first: columns line up by place, not by
+    name, and duplicates are kept.  With ``check_headers`` a frame whose
+    column names differ from the first's raises ValueError instead of being
+    silently misaligned.
+    """
+    if not frames:
+        raise ValueError("nothing to stack")
+    first = frames[0]
+    out = first
+    for other in frames[1:]:
+        if check_headers and other.columns != first.columns:
+            raise ValueError(f"columns {other.columns} differ from {first.columns}")
+        out = out.union(other)
+    return out
+
+
 def data_cells(rows: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per cell of every data row (``row_pos > 0``) with its 0-based column."""
     base = distinct_rows(rows) if dedupe else rows

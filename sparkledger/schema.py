@@ -96,3 +96,16 @@ def declared_type(name: str) -> str:
     if name == DEFAULT_COLUMNS.amount:
         return MONEY_TYPE_NAME
     return "string"
+
+
+def schema_from_header(names: list[str]) -> T.StructType:
+    """The ledger schema a workbook header declares, in header order.
+
+    Raises ValueError for a blank or repeated name, which no table can hold.
+    """
+    if any(n == "" for n in names):
+        raise ValueError(f"header has a blank name: {names}")
+    if len(set(names)) != len(names):
+        raise ValueError(f"header repeats a name: {names}")
+    types = {"date": T.DateType(), MONEY_TYPE_NAME: MONEY, "string": T.StringType()}
+    return T.StructType([T.StructField(n, types[declared_type(n)]) for n in names])
