@@ -76,30 +76,43 @@ def workbook_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(files: DataFrame) -> DataFrame:
-    """The newest version of every ``.xlsx`` path, with its content.
+def decode_partitions(files: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """How many decoding tasks the workbooks in ``files`` need.
 
-    The newest (path, time) keys are computed from metadata alone and then
-    semi-joined to the listing; adaptive execution broadcasts the keys when
-    they are measured small, so the contents are not shuffled.
+    The total comes from the ``length`` column alone (a metadata-only job), so
+    a handful of large workbooks still spread over every core and a huge
+    folder gets tasks of about ``task_bytes`` each.
     """
-    xlsx_files = files.filter(F.col("path").endswith(WORKBOOK_SUFFIX))
-    newest = xlsx_files.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
-    return xlsx_files.join(newest, ["path", "modificationTime"], "left_semi")
+    spark = files.sparkSession
+    size = F.col("length") if "length" in files.columns else F.octet_length("content")
+    total = files.agg(F.sum(size)).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, -(-int(total) // task_bytes))
 
 
 def spread_workbooks(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """Hash-partition workbooks by path into enough tasks for their total size.
+    """Hash-partition workbooks by path into :func:`decode_partitions` tasks."""
+    return files.repartition(decode_partitions(files, task_bytes), "path")
 
-    The total comes from the ``length`` column alone (a metadata-only job), so
-    a handful of large workbooks still get their own tasks and a huge folder
-    gets tasks of about ``task_bytes`` each instead of one per core.
+
+def newest_versions(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The newest version of every ``.xlsx`` path, with its content, spread for decoding.
+
+    The newest time per path is computed from metadata alone.  File contents
+    are shuffled once: contents and newest times are both hash-partitioned by
+    path into enough tasks for the total size, and joined there with a
+    shuffle-hash join (the small side hashed, the contents streamed, nothing
+    sorted).  Decoding then runs on this partitioning.
     """
-    spark = files.sparkSession
-    size = F.col("length") if "length" in files.columns else F.octet_length("content")
-    total = files.agg(F.sum(size)).first()[0] or 0
-    parts = max(spark.sparkContext.defaultParallelism, -(-int(total) // task_bytes))
-    return files.repartition(parts, "path")
+    xlsx_files = files.filter(F.col("path").endswith(WORKBOOK_SUFFIX))
+    parts = decode_partitions(xlsx_files, task_bytes)
+    newest = xlsx_files.groupBy("path").agg(F.max("modificationTime").alias("_newest"))
+    contents = xlsx_files.repartition(parts, "path")
+    keys = newest.repartition(parts, "path").hint("shuffle_hash")
+    return (
+        contents.join(keys, "path")
+        .filter(F.col("modificationTime") == F.col("_newest"))
+        .drop("_newest")
+    )
 
 
 def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> list[tuple]:
@@ -140,13 +153,13 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spread: bool = True) -> DataFrame:
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spread: bool = False) -> DataFrame:
     """Decode the requested sheets of every workbook in ``files`` (``path``, ``content``).
 
     ``sheet_pos`` is the sheet's place in ``sheets``; a sheet named twice is
-    decoded twice.  Workbook issues come as rows with ``issue`` set.  With
-    ``spread`` the workbooks are first spread over tasks by size
-    (:func:`spread_workbooks`).
+    decoded twice.  Workbook issues come as rows with ``issue`` set.
+    :func:`newest_versions` already spreads workbooks over tasks by size;
+    for another listing pass ``spread=True`` (:func:`spread_workbooks`).
     """
     if spread:
         files = spread_workbooks(files)
@@ -221,7 +234,7 @@ def list_sheets(files: DataFrame) -> DataFrame:
                 ),
             )
 
-    return spread_workbooks(files).select("path", "content").mapInArrow(sheets_of, SHEET_LIST_SCHEMA)
+    return files.select("path", "content").mapInArrow(sheets_of, SHEET_LIST_SCHEMA)
 
 
 def header_schema(decoded: DataFrame) -> DataFrame:
