@@ -115,28 +115,31 @@ def newest_versions(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame
     )
 
 
-def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> list[tuple]:
-    """Decoded rows and issues of one workbook; a late read error discards its rows."""
+def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> Iterator[tuple]:
+    """Decoded rows and issues of one workbook, streamed.
+
+    A workbook that turns out unreadable part-way ends with a
+    ``not_a_workbook`` issue; :func:`decoded_rows` then drops the rows it
+    already gave, so no workbook is ever held whole in memory.
+    """
     try:
         if content is None:
             raise NotAWorkbook("no content")
-        wb = Workbook(content)
-        present = set(wb.sheet_names())
-        out: list[tuple] = []
+        book = Workbook(content)
+        present = set(book.sheet_names())
         missing = next((s for s in sheets if s not in present), None)
         if missing is not None:
-            out.append((path, missing, None, None, wb.date1904, None, "missing_sheet"))
+            yield (path, missing, None, None, book.date1904, None, "missing_sheet")
         for pos, name in enumerate(sheets):
             if name not in present:
                 continue
             n = 0
-            for n, cells in enumerate(wb.rows(name), start=1):
-                out.append((path, name, pos, n - 1, wb.date1904, cells, None))
+            for n, cells in enumerate(book.rows(name), start=1):
+                yield (path, name, pos, n - 1, book.date1904, cells, None)
             if pos == 0 and n == 0:
-                out.append((path, None, None, None, wb.date1904, None, "empty_first_sheet"))
-        return out
+                yield (path, None, None, None, book.date1904, None, "empty_first_sheet")
     except NotAWorkbook:
-        return [(path, None, None, None, None, None, "not_a_workbook")]
+        yield (path, None, None, None, None, None, "not_a_workbook")
 
 
 def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -186,10 +189,11 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spr
             paths = batch.column("path")
             contents = batch.column("content")
             for i in range(batch.num_rows):
-                pending.extend(_decode_one(paths[i].as_py(), contents[i].as_py(), sheets))
-                while len(pending) >= BATCH_ROWS:
-                    yield _to_batch(pending[:BATCH_ROWS], arrow_schema)
-                    pending = pending[BATCH_ROWS:]
+                for row in _decode_one(paths[i].as_py(), contents[i].as_py(), sheets):
+                    pending.append(row)
+                    if len(pending) >= BATCH_ROWS:
+                        yield _to_batch(pending, arrow_schema)
+                        pending = []
         if pending:
             yield _to_batch(pending, arrow_schema)
 
@@ -197,8 +201,14 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spr
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
-    """The sheet rows of a :func:`decode_workbooks` result."""
-    return decoded.filter(F.col("issue").isNull()).drop("issue")
+    """The sheet rows of a :func:`decode_workbooks` result, unreadable workbooks left out.
+
+    A workbook found unreadable part-way may have given rows before its
+    ``not_a_workbook`` issue; the anti-join with those (few) paths drops them.
+    """
+    unreadable = decoded.filter(F.col("issue") == "not_a_workbook").select("path")
+    rows = decoded.filter(F.col("issue").isNull()).drop("issue")
+    return rows.join(unreadable, "path", "left_anti")
 
 
 def workbook_issues(decoded: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -271,3 +273,25 @@ def test_list_sheets(spark):
         (1, "Jan", 3, False),
         (2, "Feb", 0, False),
     ]
+
+
+def _with_broken_part(content: bytes, part: str) -> bytes:
+    src = zipfile.ZipFile(io.BytesIO(content))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as out:
+        for name in src.namelist():
+            data = src.read(name)
+            out.writestr(name, data[: len(data) // 2] if name == part else data)
+    return buf.getvalue()
+
+
+def test_workbook_broken_part_way_gives_no_rows(spark):
+    # The last sheet's XML is cut in half (made up for the test): rows of
+    # earlier sheets are already decoded when the error shows.
+    broken = _with_broken_part(workbook_bytes(full_months()), "xl/worksheets/sheet1.xml")
+    entries = [("file:/b/broken.xlsx", broken), ("file:/b/good.xlsx", workbook_bytes(full_months()))]
+    decoded = wb.decode_workbooks(wb.newest_versions(files_frame(spark, entries)))
+    assert {r.path for r in wb.decoded_rows(decoded).select("path").distinct().collect()} == {"file:/b/good.xlsx"}
+    combined = combine_decoded(decoded)
+    assert [tuple(r) for r in combined.rejects.collect()] == [("file:/b/broken.xlsx", "not_a_workbook", None)]
+    assert ledger_rows(combined) == SMALL_ROWS
