@@ -12,9 +12,12 @@ from sparkledger.functions.periods import Grain, period_start
 from sparkledger.operators.reports import (
     summarize,
     summarize_float32,
+    summarize_float32_truncating,
     net,
     net_all_grains,
+    net_group_anchored,
     period_summary,
+    period_totals,
     group_by_period,
 )
 
@@ -26,8 +29,11 @@ __all__ = [
     "period_start",
     "summarize",
     "summarize_float32",
+    "summarize_float32_truncating",
     "net",
     "net_all_grains",
+    "net_group_anchored",
     "period_summary",
+    "period_totals",
     "group_by_period",
 ]

@@ -31,12 +31,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkledger.functions import cells as conv
-from sparkledger.schema import DEFAULT_COLUMNS, LEDGER_NAMES, LEDGER_SCHEMA, LedgerColumns
+from sparkledger.schema import DEFAULT_COLUMNS, LedgerColumns
 
 ROW_KEY = ("path", "sheet_pos", "sheet", "row_pos")
 
@@ -309,22 +308,3 @@ def amount_overflow_cells(rows: DataFrame, columns: LedgerColumns = DEFAULT_COLU
         .filter(cell.isNotNull() & bad)
         .select("path", "sheet", "row_pos", kind.alias("kind"), cell["text"].alias("text"))
     )
-
-
-def empty_ledger(spark: SparkSession, with_path: bool = True) -> DataFrame:
-    fields = [T.StructField("path", T.StringType())] if with_path else []
-    return spark.createDataFrame([], T.StructType(fields + list(LEDGER_SCHEMA.fields)))
-
-
-__all__ = [
-    "IngestOptions",
-    "Ingested",
-    "ingest_rows",
-    "distinct_rows",
-    "header_layout",
-    "union_sheets",
-    "data_cells",
-    "cell_kinds",
-    "amount_overflow_cells",
-    "LEDGER_NAMES",
-]
