@@ -8,7 +8,8 @@ path it holds and appends, under ``<out>``:
 * ``versions/``: one row per applied version, with the reject reason or null;
 * ``rows/``: the combined ledger rows of each accepted version.
 
-Nothing is rewritten or deleted.  Each batch writes new folders
+Nothing is rewritten or deleted.  :func:`snapshot` compacts the state so far
+into one table that later reads start from.  Each batch writes new folders
 ``epoch=<batch id>/attempt=<random id>``; a batch replayed after a failure
 writes another attempt, and readers use one attempt per epoch (the one whose
 ``versions`` were written, which happens last).  The current ledger is the
@@ -23,6 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,27 +81,81 @@ def _chosen(df: DataFrame, attempts: DataFrame) -> DataFrame:
     return df.join(attempts, ["epoch", "attempt"], "left_semi")
 
 
-def _latest_versions(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame, DataFrame] | None:
+    """The newest complete snapshot: its epoch, versions and rows."""
+    if not _exists(spark, f"{out}/snapshot-versions"):
+        return None
+    versions = spark.read.parquet(f"{out}/snapshot-versions")
+    newest = versions.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    if newest is None:
+        return None
+    pick = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))
+    rows = spark.read.parquet(f"{out}/snapshot-rows").filter(pick)
+    return newest["epoch"], versions.filter(pick), rows
+
+
+def _applied(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """Every applied version verdict and ledger row since the newest snapshot (snapshot included)."""
     versions = spark.read.parquet(f"{out}/versions")
     attempts = versions.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    applied = _chosen(versions, attempts)
-    latest = applied.groupBy("path").agg(
+    versions = _chosen(versions, attempts)
+    rows = _chosen(spark.read.parquet(f"{out}/rows"), attempts)
+    snap = _newest_snapshot(spark, out)
+    if snap is not None:
+        epoch, snap_versions, snap_rows = snap
+        versions = snap_versions.unionByName(versions.filter(F.col("epoch") > F.lit(epoch)))
+        rows = snap_rows.unionByName(rows.filter(F.col("epoch") > F.lit(epoch)))
+    return versions, rows
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("path").agg(
         F.max_by(F.struct("modificationTime", "reason", "sheet", "epoch", "attempt"), "modificationTime").alias("v")
     ).select("path", "v.*")
-    return latest, attempts
+
+
+def _current(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    versions, rows = _applied(spark, out)
+    latest = _latest_versions(versions)
+    accepted = latest.filter(F.col("reason").isNull()).select("path", "modificationTime", "epoch", "attempt")
+    ledger = rows.join(accepted, ["path", "modificationTime", "epoch", "attempt"], "left_semi")
+    return latest, ledger
 
 
 def current_ledger(spark: SparkSession, out: str) -> DataFrame:
     """The ledger as of the last applied batch: rows of each path's newest accepted version."""
-    latest, attempts = _latest_versions(spark, out)
-    accepted = latest.filter(F.col("reason").isNull()).select("path", "modificationTime", "epoch", "attempt")
-    rows = _chosen(spark.read.parquet(f"{out}/rows"), attempts)
-    return rows.join(accepted, ["path", "modificationTime", "epoch", "attempt"], "left_semi").select(
-        "path", *DEFAULT_COLUMNS.names()
-    )
+    _, ledger = _current(spark, out)
+    return ledger.select("path", *DEFAULT_COLUMNS.names())
 
 
 def current_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Paths whose newest version was rejected, with the reason and the sheet at fault."""
-    latest, _ = _latest_versions(spark, out)
+    latest, _ = _current(spark, out)
     return latest.filter(F.col("reason").isNotNull()).select("path", "modificationTime", "reason", "sheet")
+
+
+def snapshot(spark: SparkSession, out: str) -> int:
+    """Write the current state as a snapshot; later reads start from it.
+
+    The snapshot holds each path's newest verdict and the rows of accepted
+    newest versions, tagged with the newest applied epoch, so readers combine
+    it with later epochs only instead of the whole history.  Older epochs stay
+    on disk untouched.  Returns the epoch the snapshot covers.
+    """
+    versions, _ = _applied(spark, out)
+    top = versions.agg(F.max("epoch")).first()[0]
+    if top is None:
+        raise ValueError(f"nothing has been applied under {out} yet")
+    latest, ledger = _current(spark, out)
+    tag = f"epoch={top:012d}/attempt=a{uuid.uuid4().hex}"
+    ledger.drop("epoch", "attempt").write.parquet(f"{out}/snapshot-rows/{tag}")
+    latest.drop("epoch", "attempt").write.parquet(f"{out}/snapshot-versions/{tag}")
+    return top

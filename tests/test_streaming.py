@@ -77,11 +77,13 @@ def test_workbook_stream_keeps_newest_accepted_version(spark):
     work = fresh_work_dir(spark, "wb-stream-test")
     source = f"{work}/in"
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    for wave in versions:
+    for i, wave in enumerate(versions):
         rows = [(p, t, len(c), bytearray(c)) for p, t, c in wave]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
         sworkbooks.start_workbook_ingest(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
+        if i == 1:
+            assert sworkbooks.snapshot(spark, f"{work}/out") == 1
     ledger = _rows(sworkbooks.current_ledger(spark, f"{work}/out"))
     assert ledger == [("file:/w/a.xlsx", dt.date(2024, 1, 1), "second", "Gaji", "Bank", "MYR", D("2.00"))]
     rejects = [(r.path, r.reason, r.sheet) for r in sworkbooks.current_rejects(spark, f"{work}/out").collect()]
