@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     c.add_argument("--float32", action="store_true", help="write CSV amounts as 32-bit floats")
     c.add_argument("--check-headers", action="store_true", help="reject workbooks whose later headers differ")
-    c.add_argument("--as-written", action="store_true", help="use the original cent and date formulas")
+    c.add_argument("--as-written", action="store_true", help="use the legacy cent and date formulas")
     c.add_argument("--replace", action="store_true", help="replace existing output")
 
     for name, text in (("summary", "total, mean and extremes per account and currency"),

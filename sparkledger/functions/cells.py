@@ -4,18 +4,18 @@ A decoded cell is a struct ``(kind, num, text)``: ``kind`` is one of
 :data:`CELL_KINDS`, ``num`` the numeric value (serial day number for dates,
 days for durations, 0/1 for booleans) and ``text`` the stored literal.
 
-Each conversion has the corrected default and, where the original
-command-line ingest did something else, that behaviour as an option:
+Each conversion has the corrected default and, where legacy ingest did
+something else, that behaviour as an option:
 
 * money: the stored literal rounded to the cent, halves away from zero
-  (``cents="round"``), or the original ``trunc(num * 100)`` in binary floating
+  (``cents="round"``), or the legacy ``trunc(num * 100)`` in binary floating
   point, which turns 19.99 into 19.98 (``cents="truncate"``);
 * dates: the calendar day of the serial whatever the time of day, in the
-  workbook's 1900 or 1904 date system (``day="calendar"``), or the original
+  workbook's 1900 or 1904 date system (``day="calendar"``), or the legacy
   ``floor(t - 25568.5)``, which moves times from noon onward to the next day
   and ignores the 1904 system (``day="nearest"``);
 * durations: days converted to whole milliseconds (``unit="days"``), or the
-  original reading of the day count itself as milliseconds (``unit="ms"``).
+  legacy reading of the day count itself as milliseconds (``unit="ms"``).
 
 Money that does not fit ``decimal(10,2)`` becomes null here; ingest turns that
 into a rejection instead of silently dropping the row.
@@ -34,7 +34,7 @@ NUMBER_KINDS = ("int", "float")
 # Serial day numbers of 1970-01-01 in the 1900 and 1904 spreadsheet date systems.
 EPOCH_SERIAL_1900 = 25569
 EPOCH_SERIAL_1904 = 24107
-# Offset of the original date formula, half a day short of the 1900 epoch.
+# Offset of the legacy date formula, half a day short of the 1900 epoch.
 NEAREST_DAY_OFFSET = 25568.5
 MS_PER_DAY = 86_400_000
 

@@ -4,7 +4,7 @@ Input is one row per sheet row (see :data:`sparkledger.schema.SHEET_ROWS_SCHEMA`
 ``path``, ``sheet``, ``sheet_pos`` (the sheet's place in the requested list),
 ``row_pos`` (0 is the sheet's first row), ``date1904`` and ``cells``.
 
-The rules follow the original combine command:
+The rules:
 
 * a workbook's header is the first row of its first requested sheet
   (``sheet_pos 0, row_pos 0``); it names the columns and declares their types
@@ -13,8 +13,8 @@ The rules follow the original combine command:
   position under that header, surplus cells ignored, missing cells blank;
 * a row with a blank or error cell under any header name is dropped.
 
-Where the original tool failed a whole run, a workbook is rejected instead
-and listed with a reason (first that applies): ``bad_header`` (a ledger
+A workbook that cannot be combined does not stop the run: it is rejected
+whole and listed with a reason (first that applies): ``bad_header`` (a ledger
 name missing, or a blank or repeated name), ``bad_date`` (a ``Tarikh`` cell
 neither a date nor blank nor error) or ``bad_amount`` (a ``Jumlah`` cell that
 is text, boolean, date or duration, or that rounds to 100,000,000 or more in

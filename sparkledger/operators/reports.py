@@ -64,8 +64,8 @@ def summarize(df: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFr
 def summarize_float32(df: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
     """:func:`summarize` with Mean, Max and Min computed on 32-bit floats.
 
-    Each amount first becomes its nearest 32-bit float, as the original
-    command-line reports did; the sum stays exact.  Max and Min are the float
+    Each amount first becomes its nearest 32-bit float, as legacy reports
+    did; the sum stays exact.  Max and Min are the float
     extremes rounded to the cent (131072.01 reads as 131072.015625 and gives
     131072.02); a float of 100,000,000 or more in size gives null.  Mean is
     the double-precision mean of the floats, rounded likewise.
@@ -93,7 +93,7 @@ def float32_cents(x: Column) -> Column:
 
 
 def summarize_float32_truncating(df: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """The float32 summary with the original tool's float-to-money cast.
+    """The float32 summary with the legacy float-to-money cast.
 
     Amounts become 32-bit floats; Max and Min are the float extremes and
     Mean is the double-precision mean of the floats rounded to a 32-bit

@@ -43,7 +43,7 @@ def money_round(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def money_truncate(spark: SparkSession, folder: str) -> DataFrame:
-    """Number cells as money by truncating ``num * 100`` (the original formula)."""
+    """Number cells as money by truncating ``num * 100`` (the legacy formula, which can lose a cent)."""
     df = _number_cells(spark, folder, conv.NUMBER_KINDS)
     return df.select(*_KEY, conv.to_money(F.col("num"), F.col("text"), "truncate").alias("money"))
 
@@ -55,7 +55,7 @@ def serial_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serial_date_nearest(spark: SparkSession, folder: str) -> DataFrame:
-    """Date cells by the original formula, which moves afternoon times to the next day."""
+    """Date cells by the legacy formula, which moves afternoon times to the next day."""
     df = _number_cells(spark, folder, ("datetime",))
     return df.select(*_KEY, conv.serial_to_date(F.col("num"), day="nearest").alias("day"))
 
@@ -67,7 +67,7 @@ def serial_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serial_duration_ms(spark: SparkSession, folder: str) -> DataFrame:
-    """Duration cells read as the original tool did: the day count taken as milliseconds."""
+    """Duration cells read the legacy way: the day count taken as milliseconds."""
     df = _number_cells(spark, folder, ("duration",))
     return df.select(*_KEY, conv.serial_to_duration_ms(F.col("num"), unit="ms").alias("ms"))
 

@@ -43,7 +43,7 @@ FLOAT32_LEDGER_SCHEMA = T.StructType(
 
 
 def csv_float32(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the ledger as CSV with amounts as 32-bit floats, as the original tool did."""
+    """Export the ledger as CSV with amounts as 32-bit floats, the legacy export format."""
     out = fresh_work_dir(spark, "ledger-csv-float32")
     write_csv(_ledger(spark, folder), out, float32=True)
     return read_csv(spark, out, FLOAT32_LEDGER_SCHEMA)

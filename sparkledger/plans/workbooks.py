@@ -108,7 +108,7 @@ def combine_workbooks_check_headers(spark: SparkSession, folder: str) -> DataFra
 
 
 def combine_workbooks_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Combine with the original cent-truncating and half-day-shifted conversions."""
+    """Combine with the legacy cent-truncating and half-day-shifted conversions."""
     staged, combined = _combine(spark, folder, options=IngestOptions(cents="truncate", day="nearest"))
     return _write_outputs(spark, staged, combined)
 

@@ -39,7 +39,7 @@ def test_money_modes(spark):
 
 
 SERIALS = [
-    # serial, 1904 system, calendar day, original formula
+    # serial, 1904 system, calendar day, legacy formula
     (61.0, False, dt.date(1900, 3, 1), dt.date(1900, 3, 1)),
     (25569.0, False, dt.date(1970, 1, 1), dt.date(1970, 1, 1)),
     (45292.0, False, dt.date(2024, 1, 1), dt.date(2024, 1, 1)),
