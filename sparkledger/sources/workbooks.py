@@ -142,17 +142,36 @@ def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> Iter
         yield (path, None, None, None, None, None, "not_a_workbook")
 
 
+def _cells_array(all_cells: list) -> pa.Array:
+    """The ``cells`` column from per-row cell lists, built from flat columns and offsets."""
+    offsets = [0]
+    kinds: list = []
+    nums: list = []
+    texts: list = []
+    valid = []
+    for cells in all_cells:
+        valid.append(cells is not None)
+        for kind, num, text in cells or ():
+            kinds.append(kind)
+            nums.append(num)
+            texts.append(text)
+        offsets.append(len(kinds))
+    values = pa.StructArray.from_arrays(
+        [pa.array(kinds, pa.string()), pa.array(nums, pa.float64()), pa.array(texts, pa.string())],
+        names=["kind", "num", "text"],
+    )
+    mask = pa.array([not v for v in valid], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=mask)
+
+
 def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     cols = list(zip(*rows)) if rows else [[] for _ in schema.names]
     arrays = []
     for i, field in enumerate(schema):
-        values = cols[i]
         if field.name == "cells":
-            values = [
-                None if cells is None else [{"kind": k, "num": n, "text": t} for k, n, t in cells]
-                for cells in values
-            ]
-        arrays.append(pa.array(values, type=field.type))
+            arrays.append(_cells_array(list(cols[i])))
+        else:
+            arrays.append(pa.array(cols[i], type=field.type))
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 

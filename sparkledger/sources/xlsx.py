@@ -90,11 +90,6 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _row_index(ref: str) -> int | None:
-    digits = ref.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
-    return int(digits) - 1 if digits.isdigit() else None
-
-
 @dataclass
 class SheetInfo:
     name: str
@@ -197,15 +192,15 @@ class Workbook:
     def _sheet(self, name: str) -> SheetInfo | None:
         return next((s for s in self.sheets if s.name == name), None)
 
-    def _cell(self, elem: ET.Element) -> Cell | None:
+    def _cell(self, elem: ET.Element, ns: str) -> Cell | None:
         t = elem.get("t", "n")
         v = None
         inline = None
         for child in elem:
-            name = _local(child.tag)
-            if name == "v":
+            tag = child.tag
+            if tag == ns + "v":
                 v = child.text or ""
-            elif name == "is":
+            elif tag == ns + "is":
                 inline = _text_of(child)
         if t == "inlineStr":
             return None if inline is None else ("string", None, inline)
@@ -224,46 +219,52 @@ class Workbook:
         return (kind, float(v), v)
 
     def rows(self, name: str) -> Iterator[list[Cell]]:
-        """Rows of a sheet from its first row holding a cell, gaps filled; raises KeyError if absent."""
+        """Rows of a sheet from its first row holding a cell, gaps filled; raises KeyError if absent.
+
+        Only the end of each ``<row>`` element is handled: its cells are read
+        from the finished element, which is then cleared, so memory stays
+        flat however long the sheet is.
+        """
         info = self._sheet(name)
         if info is None:
             raise KeyError(name)
         if info.part is None or info.part not in self._names:
             raise NotAWorkbook(f"sheet {name!r} has no part")
-        first: int | None = None
         last_row = -1
+        row_no = -1
         try:
             with self._zip.open(info.part) as fh:
-                row_no = -1
-                cells: dict[int, Cell] = {}
-                next_col = 0
-                for event, elem in ET.iterparse(fh, events=("start", "end")):
-                    name_ = _local(elem.tag)
-                    if event == "start":
-                        if name_ == "row":
-                            r = elem.get("r")
-                            row_no = int(r) - 1 if r and r.isdigit() else row_no + 1
-                            cells = {}
-                            next_col = 0
+                ns = None
+                for _, elem in ET.iterparse(fh):
+                    tag = elem.tag
+                    if ns is None:
+                        ns = tag[: tag.index("}") + 1] if tag.startswith("{") else ""
+                        row_tag, cell_tag, data_tag = ns + "row", ns + "c", ns + "sheetData"
+                    if tag != row_tag:
+                        if tag == data_tag:
+                            elem.clear()
                         continue
-                    if name_ == "c":
-                        ref = elem.get("r")
+                    r = elem.get("r")
+                    row_no = int(r) - 1 if r and r.isdigit() else row_no + 1
+                    cells: dict[int, Cell] = {}
+                    next_col = 0
+                    for c in elem:
+                        if c.tag != cell_tag:
+                            continue
+                        ref = c.get("r")
                         col = _column_index(ref) if ref else next_col
                         next_col = col + 1
-                        cell = self._cell(elem)
+                        cell = self._cell(c, ns)
                         if cell is not None:
                             cells[col] = cell
-                        elem.clear()
-                    elif name_ == "row":
-                        if cells:
-                            if first is None:
-                                first = row_no
-                            for _ in range(last_row + 1 if last_row >= 0 else row_no, row_no):
-                                yield []
-                            width = max(cells) + 1
-                            yield [cells.get(i, GAP) for i in range(width)]
-                            last_row = row_no
-                        elem.clear()
+                    elem.clear()
+                    if not cells:
+                        continue
+                    if last_row >= 0:
+                        for _ in range(last_row + 1, row_no):
+                            yield []
+                    yield [cells.get(i, GAP) for i in range(max(cells) + 1)]
+                    last_row = row_no
         except (ET.ParseError, zipfile.BadZipFile, zlib.error, EOFError, ValueError, IndexError) as e:
             raise NotAWorkbook(f"sheet {name!r}: {e}") from e
 
