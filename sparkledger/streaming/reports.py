@@ -9,10 +9,11 @@ routinely arrive months late.  State therefore holds one entry per account,
 currency and period, which grows with the calendar and the accounts, not
 with the rows.
 
-After every micro-batch the complete report is written to a new folder
+After every micro-batch the report (complete, or only the changed keys in
+update mode) is written to a new folder
 ``<out>/epoch=<batch id>/attempt=<random id>``.  Nothing is ever overwritten
 or deleted: a batch replayed after a failure writes another attempt with the
-same rows, and :func:`current_report` reads one attempt of the newest epoch.
+same rows, and :func:`current_report` reads the newest values.
 """
 
 from __future__ import annotations
@@ -70,20 +71,36 @@ def streaming_summary(rows: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS)
     )
 
 
+OUTPUT_MODES = ("complete", "update")
+
+
 def start_report(
     report: DataFrame,
     out: str,
     checkpoint: str,
     *,
+    output_mode: str = "complete",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping ``report`` current under ``out``; progress is kept in ``checkpoint``."""
+    """Start keeping ``report`` current under ``out``; progress is kept in ``checkpoint``.
+
+    In ``complete`` mode every batch publishes the whole report.  In
+    ``update`` mode a batch publishes only the keys whose values changed,
+    which writes far less when the report has many keys; read it with
+    :func:`current_report` and the report's key columns.
+    """
+    if output_mode not in OUTPUT_MODES:
+        raise ValueError(f"unknown output mode {output_mode!r}; use one of {OUTPUT_MODES}")
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.write.parquet(f"{out}/epoch={epoch:012d}/attempt=a{uuid.uuid4().hex}")
 
-    writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = (
+        report.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+    )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -91,15 +108,24 @@ def start_report(
     return writer.start()
 
 
-def current_report(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete report written by :func:`start_report`.
+def current_report(spark: SparkSession, out: str, keys: list[str] | None = None) -> DataFrame:
+    """The current report published by :func:`start_report`.
 
     Spark publishes a folder's data files only when its write job succeeds, so
-    every attempt holding rows is complete; attempts of one epoch are equal.
+    every attempt holding rows is complete, and attempts of one epoch are
+    equal.  Without ``keys`` (complete mode) the newest epoch is the report.
+    With ``keys`` (update mode) each key's row is taken from the newest epoch
+    that changed it.
     """
     published = spark.read.parquet(out)
-    newest = published.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
-    if newest is None:
-        raise ValueError(f"no report has been published under {out} yet")
-    latest = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))
-    return published.filter(latest).drop("epoch", "attempt")
+    if keys is None:
+        newest = published.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+        if newest is None:
+            raise ValueError(f"no report has been published under {out} yet")
+        latest = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))
+        return published.filter(latest).drop("epoch", "attempt")
+    values = [c for c in published.columns if c not in (*keys, "epoch", "attempt")]
+    newest = published.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v")
+    )
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

@@ -40,15 +40,20 @@ def test_streaming_reports_survive_restart(spark):
     work = fresh_work_dir(spark, "stream-test")
     source = f"{work}/in"
     builds = {
-        "net": lambda s: sreports.streaming_net(s, "monthly"),
-        "net_no_transfers": lambda s: sreports.streaming_net(s, "weekly", ignore_category="Pertukaran"),
-        "summary": sreports.streaming_summary,
+        "net": (lambda s: sreports.streaming_net(s, "monthly"), "complete"),
+        "net_no_transfers": (
+            lambda s: sreports.streaming_net(s, "weekly", ignore_category="Pertukaran"),
+            "complete",
+        ),
+        "summary": (sreports.streaming_summary, "complete"),
+        "net_updates": (lambda s: sreports.streaming_net(s, "monthly"), "update"),
+        "summary_updates": (sreports.streaming_summary, "update"),
     }
     for i, wave in enumerate(WAVES):
         spark.createDataFrame(wave, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        for name, build in builds.items():
+        for name, (build, mode) in builds.items():
             stream = sreports.ledger_stream(spark, source, files_per_batch=1)
-            q = sreports.start_report(build(stream), f"{work}/{name}", f"{work}/{name}-ckpt")
+            q = sreports.start_report(build(stream), f"{work}/{name}", f"{work}/{name}-ckpt", output_mode=mode)
             q.awaitTermination()
     everything = spark.createDataFrame([r for w in WAVES for r in w], LEDGER_SCHEMA)
     assert _rows(sreports.current_report(spark, f"{work}/net")) == _rows(reports.net(everything, "monthly"))
@@ -56,6 +61,13 @@ def test_streaming_reports_survive_restart(spark):
         reports.net(everything, "weekly", ignore_category="Pertukaran")
     )
     assert _rows(sreports.current_report(spark, f"{work}/summary")) == _rows(reports.summarize(everything))
+    net_keys = ["Akaun", "Wang", "Tarikh"]
+    assert _rows(sreports.current_report(spark, f"{work}/net_updates", net_keys)) == _rows(
+        reports.net(everything, "monthly")
+    )
+    assert _rows(sreports.current_report(spark, f"{work}/summary_updates", ["Akaun", "Wang"])) == _rows(
+        reports.summarize(everything)
+    )
 
 
 HEADER = ["Tarikh", "Keterangan", "Kategori", "Akaun", "Wang", "Jumlah"]
