@@ -63,6 +63,30 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Columns of a binary file listing, as the binaryFile source gives them.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def workbook_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Workbook file versions as they are saved into a folder tree, as a stream."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{WORKBOOK_SUFFIX}")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.load(folder)
+
+
 def workbook_versions(files: DataFrame) -> DataFrame:
     """Per ``.xlsx`` path: its newest ``modificationTime`` and ``length`` and how many versions exist.
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from sparkledger.operators import reports
 from sparkledger.schema import LEDGER_SCHEMA, MONTH_SHEETS
 from sparkledger.session import fresh_work_dir
+from sparkledger.sources import workbooks as wb
 from sparkledger.streaming import reports as sreports
 from sparkledger.streaming import workbooks as sworkbooks
 from tests.workbook_builder import workbook_bytes
@@ -100,3 +101,15 @@ def test_workbook_stream_keeps_newest_accepted_version(spark):
     assert ledger == [("file:/w/a.xlsx", dt.date(2024, 1, 1), "second", "Gaji", "Bank", "MYR", D("2.00"))]
     rejects = [(r.path, r.reason, r.sheet) for r in sworkbooks.current_rejects(spark, f"{work}/out").collect()]
     assert rejects == [("file:/w/b.xlsx", "bad_amount", "Jan")]
+
+
+def test_workbook_folder_stream(spark, tmp_path):
+    folder = tmp_path / "books" / "rumah-1"
+    folder.mkdir(parents=True)
+    (folder / "2024.xlsx").write_bytes(_book(7.0, "folder"))
+    (folder / "notes.txt").write_text("not a workbook")
+    work = fresh_work_dir(spark, "wb-folder-stream")
+    stream = wb.workbook_file_stream(spark, str(tmp_path / "books"))
+    sworkbooks.start_workbook_ingest(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    got = [(r.Keterangan, r.Jumlah) for r in sworkbooks.current_ledger(spark, f"{work}/out").collect()]
+    assert got == [("folder", D("7.00"))]
