@@ -28,10 +28,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, data_dir, job, sql):
-    df = job(spark, data_dir)
-    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(data_dir), sql))
+def test_report_matches_sql(spark, data_dir, job, sql, folder):
+    path = data_dir.replace("sf0.01", folder)
+    df = job(spark, path)
+    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(path), sql))
 
 
 def test_ordered_report_is_sorted_by_bytes(spark, data_dir):
