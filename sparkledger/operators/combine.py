@@ -16,11 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.operators.ingest import DEFAULT_OPTIONS, IngestOptions, ingest_rows
+from sparkledger.operators.ingest import DEFAULT_OPTIONS, REJECT_REASONS, IngestOptions, ingest_rows
 from sparkledger.schema import DEFAULT_COLUMNS, LedgerColumns
-from sparkledger.sources.workbooks import decoded_rows, workbook_issues
+from sparkledger.sources.workbooks import ISSUES, decoded_rows, workbook_issues
 
-REASONS = ("not_a_workbook", "missing_sheet", "empty_first_sheet", "bad_header", "bad_date", "bad_amount")
+# Reject reasons in the order the first that applies is chosen.
+REASONS = (*ISSUES, *REJECT_REASONS)
 
 
 @dataclass

@@ -120,7 +120,10 @@ def _amount_fits(cell: Column) -> Column:
     return conv.money_from_text(cell["text"]).isNotNull()
 
 
-def _row_flags(options: IngestOptions) -> dict[str, Column]:
+def _row_flags() -> dict[str, Column]:
+    """Cells that reject their workbook whatever the conversion modes: a date cell
+    that is not a date (blank and error cells are fine), an amount cell that is
+    not a number or does not fit money."""
     date_cell, amount_cell = _cell("pos_date"), _cell("pos_amount")
     bad_date = date_cell.isNotNull() & ~date_cell["kind"].isin("datetime", "other")
     amount_kind = amount_cell["kind"]
@@ -201,7 +204,7 @@ def ingest_rows(
     layout = header_layout(base, columns)
     joined = base.join(layout, "path", "left")
     typed_cols = _typed_columns(columns, options)
-    flags = _row_flags(options)
+    flags = _row_flags()
     flagged = joined.filter(F.col("row_pos") > 0).select(
         "path", "sheet", "sheet_pos", "row_pos", *[c.alias(k) for k, c in flags.items()]
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkledger.schema import MONTH_SHEETS, SHEET_ROWS_SCHEMA, declared_type
+from sparkledger.schema import DEFAULT_COLUMNS, MONTH_SHEETS, SHEET_ROWS_SCHEMA, declared_type
 from sparkledger.session import ship_to_workers
 from sparkledger.sources import xlsx
 from sparkledger.sources.xlsx import NotAWorkbook, Workbook
@@ -300,7 +300,10 @@ def header_schema(decoded: DataFrame) -> DataFrame:
     head = decoded_rows(decoded).filter((F.col("sheet_pos") == 0) & (F.col("row_pos") == 0))
     cells = head.select("path", F.posexplode("cells").alias("position", "cell"))
     name = F.coalesce(F.col("cell")["text"], F.lit(""))
-    type_expr = F.when(name == "Tarikh", F.lit(declared_type("Tarikh"))).when(
-        name == "Jumlah", F.lit(declared_type("Jumlah"))
-    ).otherwise(F.lit(declared_type("")))
+    date, amount = DEFAULT_COLUMNS.date, DEFAULT_COLUMNS.amount
+    type_expr = (
+        F.when(name == date, F.lit(declared_type(date)))
+        .when(name == amount, F.lit(declared_type(amount)))
+        .otherwise(F.lit(declared_type("")))
+    )
     return cells.select("path", F.col("position").cast("int").alias("position"), name.alias("name"), type_expr.alias("type"))
