@@ -26,6 +26,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles: large enough to amortise task
+# overhead, small enough to sort and aggregate in executor memory without spill.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with enough partitions for about ``target_bytes`` each (at
+    least two waves over the cores) and adaptive execution coalesces them to
+    the advisory size once the real sizes are known; scan splits use the same
+    target.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "sparkledger", **conf: str) -> SparkSession:
     """Create or get a session with :data:`RECOMMENDED_CONF` applied."""
     builder = SparkSession.builder.appName(app_name)
