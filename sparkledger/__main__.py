@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--float32", action="store_true", help="write CSV amounts as 32-bit floats")
     c.add_argument("--check-headers", action="store_true", help="reject workbooks whose later headers differ")
     c.add_argument("--as-written", action="store_true", help="use the legacy cent and date formulas")
+    c.add_argument("--keep", nargs="*", default=[], help="extra header columns to keep as text, such as Nota")
     c.add_argument("--replace", action="store_true", help="replace existing output")
 
     for name, text in (("summary", "total, mean and extremes per account and currency"),
@@ -62,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     mode = "overwrite" if args.replace else "errorifexists"
     if args.command == "combine":
-        options = IngestOptions("truncate", "nearest") if args.as_written else IngestOptions()
+        modes = ("truncate", "nearest") if args.as_written else ("round", "calendar")
+        options = IngestOptions(*modes, extra_columns=tuple(args.keep))
         files = wb.read_workbook_files(spark, args.input)
         staged = stage_decoded(spark, files, args.sheets)
         combined = combine_decoded(staged.decoded, options=options, check_headers=args.check_headers)

@@ -78,6 +78,6 @@ def combine_decoded(
         )
         rejects = rejects.unionByName(extra)
     ledger = ingested.complete.join(rejects.select("path"), "path", "left_anti").select(
-        "path", *columns.names()
+        "path", *columns.names(), *options.extra_columns
     )
     return Combined(ledger, rejects, mismatches)

@@ -44,10 +44,16 @@ REJECT_REASONS = ("bad_header", "bad_date", "bad_amount")
 
 @dataclass(frozen=True)
 class IngestOptions:
-    """Conversion modes: see :mod:`sparkledger.functions.cells`."""
+    """Conversion modes (see :mod:`sparkledger.functions.cells`) and extra columns.
+
+    ``extra_columns`` names header columns beyond the ledger's, such as
+    ``Nota``, to carry into the typed rows as text; a workbook whose header
+    lacks one gets nulls there.
+    """
 
     cents: str = "round"
     day: str = "calendar"
+    extra_columns: tuple[str, ...] = ()
 
 
 DEFAULT_OPTIONS = IngestOptions()
@@ -112,6 +118,9 @@ def _typed_columns(columns: LedgerColumns, options: IngestOptions) -> dict[str,
         amount_cell["kind"].isin(*conv.NUMBER_KINDS),
         conv.to_money(amount_cell["num"], amount_cell["text"], options.cents),
     )
+    for name in options.extra_columns:
+        c = F.get(F.col("cells"), (F.array_position(F.col("names"), F.lit(name)) - 1).cast("int"))
+        out[name] = F.when(c["kind"] != "other", c["text"])
     return out
 
 
@@ -221,7 +230,7 @@ def ingest_rows(
     accepted = data.join(rejects.select("path"), "path", "left_anti") if drop_rejected else data
     ledger_cols = list(typed_cols)
     typed = accepted.select("path", "sheet", "sheet_pos", "row_pos", *ledger_cols, "cells", "width")
-    complete = typed.filter(complete_row(ledger_cols))
+    complete = typed.filter(complete_row(columns.names()))
     keep = ["path", "sheet", "sheet_pos", "row_pos", *ledger_cols]
     return Ingested(typed.select(*keep), complete.select(*keep), rejects)
 

@@ -118,3 +118,15 @@ def test_amount_overflow_cells(spark):
         ("a", "Jan", 1, "float", "100000000"),
         ("a", "Jan", 3, "string", "RM12.50"),
     ]
+
+
+def test_extra_columns_are_kept_as_text(spark):
+    rows = [
+        ("a", "Jan", 0, 0, False, head(HEADER + ["Nota"])),
+        ("a", "Jan", 0, 1, False, [date(45292), s("x"), s("Gaji"), s("Bank"), s("MYR"), num(1), ("bool", 1.0, "1")]),
+        ("b", "Jan", 0, 0, False, head(HEADER)),
+        ("b", "Jan", 0, 1, False, [date(45292), s("y"), s("Gaji"), s("Bank"), s("MYR"), num(2)]),
+    ]
+    options = ingest.IngestOptions(extra_columns=("Nota",))
+    got = sorted((r.path, r.Keterangan, r.Nota) for r in ingest.ingest_rows(frame(spark, rows), options=options).complete.collect())
+    assert got == [("a", "x", "1"), ("b", "y", None)]
