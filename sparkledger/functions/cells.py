@@ -92,6 +92,12 @@ def serial_to_duration_ms(num: Column, unit: str = "days") -> Column:
     return F.round(num).try_cast("long")
 
 
+def serial_to_interval(num: Column, unit: str = "days") -> Column:
+    """A duration cell as a Spark day-time interval, via its whole milliseconds."""
+    seconds = (serial_to_duration_ms(num, unit).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,6)")
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def cell_values(cell: Column, date1904: Column | bool = False) -> dict[str, Column]:
     """Typed values of one decoded cell; only the field of its kind is set."""
     kind, num, text = cell["kind"], cell["num"], cell["text"]

@@ -116,3 +116,14 @@ def test_money_laws(spark, values):
     for (num, text), row in zip(data, got):
         assert row.r == D(text)
         assert row.t is None or abs(row.t) <= abs(D(repr(num)))
+
+
+def test_duration_as_interval(spark):
+    df = spark.createDataFrame([(1.5,), (0.25,)], "d double")
+    got = df.select(
+        cells.serial_to_interval(F.col("d")).alias("i"), cells.serial_to_interval(F.col("d"), "ms").alias("m")
+    ).collect()
+    assert [(r.i, r.m) for r in got] == [
+        (dt.timedelta(days=1, hours=12), dt.timedelta(milliseconds=2)),
+        (dt.timedelta(hours=6), dt.timedelta(0)),
+    ]
