@@ -101,12 +101,15 @@ class Workbook:
 
     def __init__(self, content: bytes):
         try:
-            self._zip = zipfile.ZipFile(io.BytesIO(content))
-            self._names = set(self._zip.namelist())
-            wb_part = self._main_part()
-            root = self._xml(wb_part)
-        except (zipfile.BadZipFile, KeyError, ET.ParseError, zlib.error, EOFError, ValueError) as e:
+            self._open(content)
+        except (zipfile.BadZipFile, KeyError, ET.ParseError, zlib.error, EOFError, ValueError, IndexError) as e:
             raise NotAWorkbook(str(e)) from e
+
+    def _open(self, content: bytes) -> None:
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        self._names = set(self._zip.namelist())
+        wb_part = self._main_part()
+        root = self._xml(wb_part)
         if _local(root.tag) != "workbook":
             raise NotAWorkbook(f"{wb_part} is not a workbook part")
         base = posixpath.dirname(wb_part)

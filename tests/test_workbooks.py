@@ -295,3 +295,12 @@ def test_workbook_broken_part_way_gives_no_rows(spark):
     combined = combine_decoded(decoded)
     assert [tuple(r) for r in combined.rejects.collect()] == [("file:/b/broken.xlsx", "not_a_workbook", None)]
     assert ledger_rows(combined) == SMALL_ROWS
+
+
+def test_corrupt_shared_strings_is_not_a_workbook():
+    # Shared strings cut in half, made up for the test.
+    content = workbook_bytes({"Jan": [HEADER]}, shared=["a", "b"])
+    with pytest.raises(NotAWorkbook):
+        Workbook(_with_broken_part(content, "xl/sharedStrings.xml"))
+    with pytest.raises(NotAWorkbook):
+        Workbook(_with_broken_part(content, "xl/styles.xml"))
