@@ -48,6 +48,23 @@ class NotAWorkbook(Exception):
     """The bytes are not a readable .xlsx workbook."""
 
 
+# What a damaged, encrypted or foreign file can raise while its zip and XML
+# parts are read (unsupported compression raises NotImplementedError,
+# encrypted members RuntimeError).
+READ_ERRORS = (
+    zipfile.BadZipFile,
+    KeyError,
+    ET.ParseError,
+    zlib.error,
+    EOFError,
+    OSError,
+    ValueError,
+    IndexError,
+    RuntimeError,
+    NotImplementedError,
+)
+
+
 def format_kind(code: str) -> str:
     """``datetime``, ``duration`` or ``float`` for a custom number format code."""
     section = code.split(";")[0]
@@ -102,7 +119,7 @@ class Workbook:
     def __init__(self, content: bytes):
         try:
             self._open(content)
-        except (zipfile.BadZipFile, KeyError, ET.ParseError, zlib.error, EOFError, ValueError, IndexError) as e:
+        except READ_ERRORS as e:
             raise NotAWorkbook(str(e)) from e
 
     def _open(self, content: bytes) -> None:
@@ -268,7 +285,7 @@ class Workbook:
                             yield []
                     yield [cells.get(i, GAP) for i in range(max(cells) + 1)]
                     last_row = row_no
-        except (ET.ParseError, zipfile.BadZipFile, zlib.error, EOFError, ValueError, IndexError) as e:
+        except READ_ERRORS as e:
             raise NotAWorkbook(f"sheet {name!r}: {e}") from e
 
     def row_count(self, name: str) -> int:
