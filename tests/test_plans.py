@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from sparkledger.operators import reports
 from sparkledger.operators.ingest import stack_by_position
 from sparkledger.plans import reports as plans
+from sparkledger.plans import workbooks as wplans
 from sparkledger.schema import schema_from_header
+from sparkledger.sources import workbooks as wb
 
 
 def plan_text(df) -> str:
@@ -63,3 +65,16 @@ def test_stack_by_position(spark):
     assert sorted(tuple(r) for r in stacked.collect()) == [("Bank", "MYR"), ("Bank", "MYR"), ("USD", "Tunai")]
     with pytest.raises(ValueError):
         stack_by_position([a, b], check_headers=True)
+
+
+def test_workbook_contents_shuffle_once_without_sort(spark, data_dir):
+    decoded = wb.decode_workbooks(wb.newest_versions(wplans.load_files(spark, data_dir)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        decoded.explain()
+    text = out.getvalue()
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    # contents are read once and pass through a single exchange before decoding
+    assert sum("content:binary" in line for line in text.splitlines() if "FileScan" in line) == 1
+    assert text.count("Exchange") <= 3
+    assert text.count("MapInArrow") == 1
