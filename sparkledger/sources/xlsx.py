@@ -15,8 +15,9 @@ A cell comes out as ``(kind, num, text)``:
   elapsed-time format such as ``[h]:mm:ss``, else ``float``; ``num`` is the
   value (a formula's cached value) and ``text`` the stored literal.
 
-Rows start at the first row holding a cell; cells are listed by column from
-column A up to the row's last cell, a gap being ``("other", None, None)``.
+Rows start at the first row holding a cell and columns at the first column
+holding one (column A in almost every sheet); each row lists its cells by
+column up to its last cell, a gap being ``("other", None, None)``.
 """
 
 from __future__ import annotations
@@ -238,53 +239,68 @@ class Workbook:
         kind = self._styles[style] if style < len(self._styles) else "float"
         return (kind, float(v), v)
 
-    def rows(self, name: str) -> Iterator[list[Cell]]:
-        """Rows of a sheet from its first row holding a cell, gaps filled; raises KeyError if absent.
+    def _sheet_rows(self, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """(row number, {column: cell}) for every row holding a cell, streamed.
 
         Only the end of each ``<row>`` element is handled: its cells are read
         from the finished element, which is then cleared, so memory stays
         flat however long the sheet is.
         """
+        row_no = -1
+        with self._zip.open(part) as fh:
+            ns = None
+            for _, elem in ET.iterparse(fh):
+                tag = elem.tag
+                if ns is None:
+                    ns = tag[: tag.index("}") + 1] if tag.startswith("{") else ""
+                    row_tag, cell_tag, data_tag = ns + "row", ns + "c", ns + "sheetData"
+                if tag != row_tag:
+                    if tag == data_tag:
+                        elem.clear()
+                    continue
+                r = elem.get("r")
+                row_no = int(r) - 1 if r and r.isdigit() else row_no + 1
+                cells: dict[int, Cell] = {}
+                next_col = 0
+                for c in elem:
+                    if c.tag != cell_tag:
+                        continue
+                    ref = c.get("r")
+                    col = _column_index(ref) if ref else next_col
+                    next_col = col + 1
+                    cell = self._cell(c, ns)
+                    if cell is not None:
+                        cells[col] = cell
+                elem.clear()
+                if cells:
+                    yield row_no, cells
+
+    def rows(self, name: str) -> Iterator[list[Cell]]:
+        """Rows of a sheet, gaps filled; raises KeyError if the sheet is absent.
+
+        Rows count from the first row holding a cell and columns from the
+        first column holding one (column A for almost every sheet), so a table
+        placed lower or further right reads the same.  Finding that column
+        takes a second pass only when the first row does not start in A.
+        """
         info = self._sheet(name)
         if info is None:
             raise KeyError(name)
         if info.part is None or info.part not in self._names:
             raise NotAWorkbook(f"sheet {name!r} has no part")
-        last_row = -1
-        row_no = -1
         try:
-            with self._zip.open(info.part) as fh:
-                ns = None
-                for _, elem in ET.iterparse(fh):
-                    tag = elem.tag
-                    if ns is None:
-                        ns = tag[: tag.index("}") + 1] if tag.startswith("{") else ""
-                        row_tag, cell_tag, data_tag = ns + "row", ns + "c", ns + "sheetData"
-                    if tag != row_tag:
-                        if tag == data_tag:
-                            elem.clear()
-                        continue
-                    r = elem.get("r")
-                    row_no = int(r) - 1 if r and r.isdigit() else row_no + 1
-                    cells: dict[int, Cell] = {}
-                    next_col = 0
-                    for c in elem:
-                        if c.tag != cell_tag:
-                            continue
-                        ref = c.get("r")
-                        col = _column_index(ref) if ref else next_col
-                        next_col = col + 1
-                        cell = self._cell(c, ns)
-                        if cell is not None:
-                            cells[col] = cell
-                    elem.clear()
-                    if not cells:
-                        continue
-                    if last_row >= 0:
-                        for _ in range(last_row + 1, row_no):
-                            yield []
-                    yield [cells.get(i, GAP) for i in range(max(cells) + 1)]
-                    last_row = row_no
+            first_col = None
+            last_row = -1
+            for row_no, cells in self._sheet_rows(info.part):
+                if first_col is None:
+                    first_col = min(cells)
+                    if first_col > 0:
+                        first_col = min(min(c) for _, c in self._sheet_rows(info.part))
+                else:
+                    for _ in range(last_row + 1, row_no):
+                        yield []
+                yield [cells.get(i, GAP) for i in range(first_col, max(cells) + 1)]
+                last_row = row_no
         except READ_ERRORS as e:
             raise NotAWorkbook(f"sheet {name!r}: {e}") from e
 

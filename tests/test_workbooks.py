@@ -304,3 +304,12 @@ def test_corrupt_shared_strings_is_not_a_workbook():
         Workbook(_with_broken_part(content, "xl/sharedStrings.xml"))
     with pytest.raises(NotAWorkbook):
         Workbook(_with_broken_part(content, "xl/styles.xml"))
+
+
+def test_table_placed_lower_and_right_reads_the_same():
+    plain = workbook_bytes({"Jan": [HEADER, [("date", 45292), "a", "b", "c", "MYR", 1.5]]})
+    shifted = workbook_bytes({"Jan": [[], [], [None, *HEADER], [None, None], [None, ("date", 45292), "a", "b", "c", "MYR", 1.5]]})
+    got = list(Workbook(shifted).rows("Jan"))
+    assert got[0] == list(Workbook(plain).rows("Jan"))[0]
+    assert got[1] == []
+    assert got[2] == list(Workbook(plain).rows("Jan"))[1]

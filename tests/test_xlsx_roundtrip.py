@@ -75,4 +75,6 @@ def test_rows_round_trip(rows):
         expected.pop()
     while expected and not expected[0]:
         expected.pop(0)
-    assert got == expected
+    # columns count from the first column holding a cell anywhere in the sheet
+    first = min((next(i for i, c in enumerate(r) if c != GAP) for r in expected if r), default=0)
+    assert got == [r[first:] for r in expected]
