@@ -52,3 +52,18 @@ def test_combine_then_report(spark, tmp_path, capsys):
     ]
     assert main(["summary", out]) == 0
     assert "Bank" in capsys.readouterr().out
+
+
+def test_combine_to_csv_with_extra_column(spark, tmp_path):
+    folder = tmp_path / "books"
+    folder.mkdir()
+    sheets = {m: [HEADER + ["Nota"]] for m in MONTH_SHEETS}
+    sheets["Jan"] = [HEADER + ["Nota"], [("date", 45292), "  padded ", "Gaji", "Bank", "MYR", 131072.01, "ok"]]
+    (folder / "2024.xlsx").write_bytes(workbook_bytes(sheets))
+    out = str(tmp_path / "csv")
+    assert main(["combine", "--input", str(folder), "--output", out, "--format", "csv", "--keep", "Nota"]) == 0
+    lines = []
+    for f in sorted((tmp_path / "csv").glob("*.csv")):
+        lines.extend(f.read_text(encoding="utf-8").splitlines())
+    assert lines[0] == "Tarikh,Keterangan,Kategori,Akaun,Wang,Jumlah,Nota"
+    assert lines[1:] == ["2024-01-01,  padded ,Gaji,Bank,MYR,131072.01,ok"]
