@@ -55,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
             r.add_argument("--ordered", action="store_true", help="sort by currency, account, period")
         else:
             r.add_argument("--float32", action="store_true", help="mean and extremes on 32-bit floats")
+            r.add_argument(
+                "--grain",
+                choices=[g.value for g in Grain],
+                help="summarise per period of this grain instead of over all time",
+            )
     return p
 
 
@@ -78,7 +83,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     ledger = read_ledger(spark, args.ledger)
     if args.command == "summary":
-        out = reports.summarize_float32(ledger) if args.float32 else reports.summarize(ledger)
+        if args.grain:
+            out = reports.period_summary(ledger, args.grain)
+        else:
+            out = reports.summarize_float32(ledger) if args.float32 else reports.summarize(ledger)
     else:
         ignore = TRANSFER_CATEGORY if args.exclude_transfers else None
         out = reports.net(ledger, args.grain, ignore_category=ignore, ordered=args.ordered)

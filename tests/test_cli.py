@@ -52,6 +52,11 @@ def test_combine_then_report(spark, tmp_path, capsys):
     ]
     assert main(["summary", out]) == 0
     assert "Bank" in capsys.readouterr().out
+    per_month = str(tmp_path / "per-month")
+    assert main(["summary", out, "--grain", "monthly", "--output", per_month]) == 0
+    assert [tuple(r) for r in spark.read.parquet(per_month).collect()] == [
+        ("Bank", "MYR", dt.date(2024, 1, 1), Decimal("2800.00"), Decimal("1400.00"), Decimal("3000.00"), Decimal("-200.00"))
+    ]
 
 
 def test_combine_to_csv_with_extra_column(spark, tmp_path):
