@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import types as T
 
 from sparkledger.operators import reports
+from sparkledger.operators.ingest import ingest_rows
+from sparkledger.plans import decoded as dplans
 from sparkledger.operators.ingest import stack_by_position
 from sparkledger.plans import reports as plans
 from sparkledger.plans import workbooks as wplans
@@ -78,3 +80,11 @@ def test_workbook_contents_shuffle_once_without_sort(spark, data_dir):
     assert sum("content:binary" in line for line in text.splitlines() if "FileScan" in line) == 1
     assert text.count("Exchange") <= 3
     assert text.count("MapInArrow") == 1
+
+
+def test_decoded_ingest_runs_without_python_and_hash_dedupes(spark, data_dir):
+    result = ingest_rows(dplans.load(spark, data_dir))
+    text = plan_text(result.complete)
+    assert "Python" not in text and "ArrowEval" not in text and "MapInArrow" not in text
+    # copies are removed by a hash aggregate with a map-side partial step
+    assert "HashAggregate" in text
