@@ -201,3 +201,21 @@ def test_nets_add_up_to_summary_and_mean_between_extremes(spark, data):
         again = starts.select(F.col(g.value), period_start(F.col(g.value), g).alias("s"))
         assert again.filter(F.col("s") != F.col(g.value)).count() == 0
     assert rows(reports.net(df.coalesce(1), "weekly")) == rows(reports.net(df.repartition(5), "weekly"))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 1, 1)), min_size=1, max_size=50))
+def test_bucket_contains_its_dates(spark, days):
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    starts = df.select("d", *[period_start(F.col("d"), g).alias(g.value) for g in ALL_GRAINS]).collect()
+    months = {"monthly": 1, "quarterly": 4, "calendar_quarter": 3}
+    for r in starts:
+        d = r.d
+        for g in ("weekly", "biweekly"):
+            start = r[g]
+            assert start.weekday() == 0 and 0 <= (d - start).days < (7 if g == "weekly" else 14)
+        for g, n in months.items():
+            start = r[g]
+            assert start.day == 1 and (start.month - 1) % n == 0 and start <= d
+            gap = (d.year - start.year) * 12 + d.month - start.month
+            assert 0 <= gap < n
