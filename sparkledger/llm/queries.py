@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import benchmark_leaks, chats, language, licences, mixing, page_text, pseudonyms, quality, similar_texts
+from sparkledger.llm import benchmark_leaks, chats, language, licences, mixing, page_text, pseudonyms, quality, similar_texts, text_scores
 
 # Changing the key changes every pseudonym; a production job passes its own secret.
 PSEUDONYM_KEY = "sparkledger"
-LANGUAGE_FOLDS = 5
+LANGUAGE_FOLDS, SCORE_FOLDS = 5, 7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return similar_texts.similar_text_classes(table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline and model log probabilities of every document; a seventh of them is held out from learning."""
+    return text_scores.score_texts(table(spark, folder, "documents"), language.held_out(F.col("doc_id"), 2, SCORE_FOLDS))
