@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm import hashing
 from sparkledger.llm.hashing import MIX, span_hashes
+from sparkledger.llm.tables import stored
 from sparkledger.session import ship_to_workers
 
 TERM_BITS, RANK = 15, 72
@@ -203,4 +204,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaking = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
+    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)

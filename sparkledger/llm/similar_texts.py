@@ -6,8 +6,8 @@ function, and while a bucket is large it is split again by a further sampled
 shingle.  Similar texts share most shingles, so they mostly choose the same
 path.  Small buckets are compared whole, with the exact Jaccard similarity;
 buckets that stay large after the last split hold near copies and are
-compared in blocks, spread over tasks.  Repeated runs bring the chance of
-missing a pair at the threshold below one in a thousand.
+compared in blocks, spread over tasks.  Repeated runs make it unlikely
+that a pair never meets.
 
 A pair that meets in several runs counts in the first one only, and a bucket
 reports a count for each text and a link to the smallest text of its class,
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm import hashing
@@ -31,8 +31,9 @@ from sparkledger.session import ship_to_workers
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# A pair with similarity s shares a path of d shingles with chance s**d: at 0.8, 12 runs of 3 miss 2 pairs in 10,000.
-RUNS, DEPTH = 12, 3
+# A pair with similarity s shares a path of d shingles with chance s**d.  At 0.8, eight runs miss 3 pairs in a million
+# where buckets are small after one shingle, and 3 in a thousand where they need all three.
+RUNS, DEPTH = 8, 3
 # Texts in a bucket that is compared at once; larger buckets are split, or compared block by block.
 BLOCK = 128
 
@@ -63,8 +64,8 @@ def paths(found: np.ndarray, runs: int = RUNS, depth: int = DEPTH) -> np.ndarray
     return path.view(np.int64)
 
 
-def _described(texts: DataFrame) -> DataFrame:
-    """Shingles (as 32-bit hashes) and paths of each text; texts without words are left out."""
+def _described(docs: DataFrame) -> DataFrame:
+    """Shingles (as 32-bit hashes) and paths of each row's text; texts without words are left out."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -72,21 +73,28 @@ def _described(texts: DataFrame) -> DataFrame:
                 rows = []
                 for doc_id, copy_of, text in batch.iloc[start : start + 500].itertuples(index=False):
                     if len(found := shingles(text)):
-                        rows.append((doc_id, copy_of, np.unique(found >> np.uint64(32)).astype(np.uint32).view(np.int32), paths(found).ravel()))
+                        short = np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+                        rows.append((doc_id, copy_of, short, paths(found).ravel()))
                 yield pd.DataFrame(rows, columns=["doc_id", "copy_of", "shingles", "paths"])
 
-    return texts.mapInPandas(describe, "doc_id long, copy_of binary, shingles array<int>, paths array<long>")
+    texts = docs.select("doc_id", _fingerprint().alias("copy_of"), "text")
+    schema = "doc_id long, copy_of binary, shingles array<int>, paths array<long>"
+    return texts.mapInPandas(describe, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _fingerprint() -> Column:
+    return F.unhex(F.md5(F.col("text").cast("binary")))
 
 
 def _leaves(different: DataFrame) -> DataFrame:
-    """``doc_id``, ``run``, ``leaf`` and ``size``: the bucket where each text's path ends in each run.
+    """``row``, ``run``, ``leaf`` and ``size``: the bucket where each text's path ends in each run.
 
     A path ends as soon as its bucket is small enough, or at the full depth.
     """
     steps = F.transform(
         F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.struct(r.alias("run"), F.slice("paths", r * DEPTH + 1, DEPTH).alias("path"))
     )
-    open_rows = different.select("doc_id", F.inline(steps))
+    open_rows = different.select("row", F.inline(steps))
     done = None
     for depth in range(1, DEPTH + 1):
         leaf = F.element_at("path", depth)
@@ -95,7 +103,7 @@ def _leaves(different: DataFrame) -> DataFrame:
         ended = sized.filter(F.col("size") <= BLOCK) if depth < DEPTH else sized
         done = ended if done is None else done.unionByName(ended)
         open_rows = sized.filter(F.col("size") > BLOCK).drop("leaf", "size")
-    return done.select("doc_id", "run", "leaf", "size")
+    return done.select("row", "run", "leaf", "size")
 
 
 def _compared(ids: np.ndarray, sets: list[np.ndarray], leaves: np.ndarray, run: int, sides: np.ndarray | None, threshold: float):
@@ -140,23 +148,23 @@ def _compared(ids: np.ndarray, sets: list[np.ndarray], leaves: np.ndarray, run:
         root = lower
 
 
-def _links(different: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id``, ``links`` and ``root`` for texts with a link, once for each bucket block that has one."""
+def _links(described: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
+    """``row``, ``links`` and ``root`` for texts with a link, once for each bucket block that has one."""
     by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("leaf", "size"))))
-    own = leaves.groupBy("doc_id").agg(by_run.alias("m"))
+    own = leaves.groupBy("row").agg(by_run.alias("m"))
     all_runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(F.col("m")[r]["leaf"], F.lit(0).cast("long")))
-    texts = different.select("doc_id", "shingles").join(own, "doc_id").withColumn("leaves", all_runs)
+    texts = described.select("row", "shingles").join(own, "row").withColumn("leaves", all_runs)
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    mine = F.pmod(F.xxhash64("row"), blocks).cast("int")
     # In a large bucket every text meets its own block and, once each, all others.
     pairs = F.transform(
         F.sequence(F.lit(0), blocks - 1),
         lambda b: F.struct(F.least(b, mine).alias("a"), F.greatest(b, mine).alias("b"), mine.alias("mine")),
     )
     spread = (
-        texts.select("doc_id", "shingles", "leaves", F.explode("m").alias("run", "l"))
-        .select("doc_id", "shingles", "leaves", "run", "l.leaf", "l.size")
-        .select("doc_id", "shingles", "leaves", "run", "leaf", F.inline(pairs))
+        texts.select("row", "shingles", "leaves", F.explode("m").alias("run", "l"))
+        .select("row", "shingles", "leaves", "run", "l.leaf", "l.size")
+        .select("row", "shingles", "leaves", "run", "leaf", F.inline(pairs))
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,31 +181,31 @@ def _links(different: DataFrame, leaves: DataFrame, threshold: float) -> DataFra
 
     def groups(rows: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
         out = []
-        ids, run, a, b, mine = (rows[c].to_numpy() for c in ("doc_id", "run", "a", "b", "mine"))
+        ids, run, a, b, mine = (rows[c].to_numpy() for c in ("row", "run", "a", "b", "mine"))
         sets, own = rows["shingles"].tolist(), rows["leaves"].tolist()
         for start, end in zip([0, *cuts[:-1]], cuts):
             if end - start > 1 and len(rows):
                 sides = mine[start:end] if a[start] != b[start] else None
                 links, root = _compared(ids[start:end], sets[start:end], np.array(own[start:end]), run[start], sides, threshold)
                 has = np.flatnonzero((root != ids[start:end]) | (links > 0))
-                out.append(pd.DataFrame({"doc_id": ids[start:end][has], "links": links[has], "root": root[has]}))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "links": [], "root": []}).astype("int64")
+                out.append(pd.DataFrame({"row": ids[start:end][has], "links": links[has], "root": root[has]}))
+        return pd.concat(out) if out else pd.DataFrame({"row": [], "links": [], "root": []}).astype("int64")
 
     return (
         spread.repartition("leaf", "a", "b")
         .sortWithinPartitions("leaf", "a", "b")
-        .mapInPandas(compare, "doc_id long, links long, root long")
+        .mapInPandas(compare, "row long, links long, root long")
     )
 
 
 def smallest_linked(edges: DataFrame) -> DataFrame:
-    """``id`` and ``class_id``, the smallest id that ``edges`` (``doc_id``, ``root``) connect it with.
+    """``id`` and ``class_id``, the smallest id that ``edges`` (``row``, ``root``) connect it with.
 
     Every round each id takes the smallest class among its neighbours and
     then that class's own class, so the number of rounds grows with the
     logarithm of a chain's length in practice.
     """
-    both = edges.select("doc_id", "root").union(edges.select("root", "doc_id")).toDF("id", "other").filter("id != other")
+    both = edges.select("row", "root").union(edges.select("root", "row")).toDF("id", "other").filter("id != other")
     both = stored(both.distinct(), "text-edges")
     classes = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("class_id")), "text-classes")
     while True:
@@ -222,28 +230,29 @@ def similar_text_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     or one without words is a class of its own; repeated rows give equal rows.
     """
     ship_to_workers(hashing, sys.modules[__name__])
-    fingerprint = F.unhex(F.md5(F.col("text").cast("binary")))
-    described = stored(_described(docs.select("doc_id", fingerprint.alias("copy_of"), "text")), "text-shingles")
-    copies = stored(described.select("doc_id", "copy_of").distinct().groupBy("copy_of").agg(F.min("doc_id").alias("first_id")), "text-copies")
-    firsts = copies.select(F.col("first_id").alias("doc_id"))
-    different = described.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    different = stored(different.drop("copy_of"), "different-texts")
-    links = stored(_links(different, _leaves(different), threshold), "text-links")
-    counts = links.groupBy(F.col("doc_id").alias("first_id")).agg(F.sum("links").alias("n_links"))
-    classes = smallest_linked(links).withColumnRenamed("id", "first_id")
-    known = copies.join(counts, "first_id", "left").join(classes, "first_id", "left")
+    described = stored(_described(docs), "text-shingles")
+    first = (F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    copies = stored(described.groupBy("copy_of").agg(*first), "text-copies")
+    different = described.select("row", "paths").join(copies.select("row"), "row", "left_semi")
+    links = stored(_links(described, _leaves(different), threshold), "text-links")
+    counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
+    classes = smallest_linked(links).withColumnRenamed("id", "row")
+    known = copies.join(counts, "row", "left").join(classes, "row", "left")
+    known = stored(known.withColumn("class_row", F.coalesce("class_id", "row")).drop("class_id", "row"), "text-classes")
+    names = known.groupBy("class_row").agg(F.min("least_id").alias("class_id"))
     return (
-        docs.select("doc_id", fingerprint.alias("copy_of"))
-        .join(known, "copy_of", "left")
+        docs.select("doc_id", _fingerprint().alias("copy_of"))
+        .join(known.join(names, "class_row"), "copy_of", "left")
         .select(
-            "doc_id",
-            F.coalesce("class_id", "first_id", "doc_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")
         )
     )
 
 
 def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names its class: one document of each group of near copies."""
-    kept = similar_text_classes(docs, threshold).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` without those whose class has a smaller ``doc_id``: one document of each group stays.
+
+    Rows that repeat one ``doc_id`` are one document and stay together.
+    """
+    others = similar_text_classes(docs, threshold).filter("doc_id != class_id").select("doc_id").distinct()
+    return docs.join(stored(others, "near-copies"), "doc_id", "left_anti").select(docs.columns)
