@@ -46,6 +46,8 @@ def parse(page: str | None) -> list[Node]:
     stack, run, in_link = [0], None, 0
     for m in TOKEN.finditer(page or ""):
         text, tag = m["text"], (m["tag"] or "").lower()
+        if text == "<" and m.end() < len(page) and page[m.end()].isalpha() and ">" not in page[m.end() :]:
+            break  # a tag that the page's end cuts off
         if text is not None or tag == "br":
             if run is None:
                 nodes.append(Node("#text", stack[-1], nodes[stack[-1]].depth + 1))
