@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         r.add_argument("ledger", help="Parquet ledger table")
         r.add_argument("--output", help="write the report as Parquet here instead of printing it")
         r.add_argument("--replace", action="store_true", help="replace existing output")
-        r.add_argument("--rows", type=int, default=1000, help="rows to print")
+        r.add_argument("--rows", type=int, help="print only this many rows")
         if name == "net":
             r.add_argument("--grain", choices=[g.value for g in Grain], default=Grain.MONTHLY.value)
             r.add_argument("--exclude-transfers", action="store_true", help="leave out transfer rows")
@@ -93,7 +93,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         write_parquet(out, args.output, mode=mode)
     else:
-        out.show(args.rows, truncate=False)
+        print(*out.columns, sep="\t")
+        for row in (out if args.rows is None else out.limit(args.rows)).toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.periods import ALL_GRAINS, DEFAULT_ANCHOR, Grain, days_window_start, period_start
-from sparkledger.schema import DEFAULT_COLUMNS, MONEY_SUM_TYPE_NAME, MONEY_TYPE_NAME, LedgerColumns
+from sparkledger.schema import DEFAULT_COLUMNS, MONEY_SUM_TYPE_NAME, MONEY_TYPE_NAME, TRANSFER_CATEGORY, LedgerColumns
 
 
 def mean_to_cent(total: Column, count: Column) -> Column:
@@ -263,3 +263,26 @@ def net_group_anchored(
         date, days_window_start(F.col(date), days, F.col("_anchor"))
     )
     return anchored.groupBy(acc, cur, date).agg(F.sum(amount).cast(MONEY_SUM_TYPE_NAME).alias(amount))
+
+
+def balances(period_net: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Add ``Balance`` to a period net: the sum of an account and currency's nets up to each period.
+
+    The running sum goes over one row per period, never over transactions.
+    """
+    so_far = Window.partitionBy(columns.account, columns.currency).orderBy(columns.date)
+    total = F.sum(F.coalesce(F.col(columns.amount), F.lit(0).cast("decimal(20,2)"))).over(so_far)
+    return period_net.withColumn("Balance", total.cast("decimal(20,2)"))
+
+
+def unmatched_transfers(
+    ledger: DataFrame, category: str = TRANSFER_CATEGORY, columns: LedgerColumns = DEFAULT_COLUMNS
+) -> DataFrame:
+    """Days, currencies and sizes for which transfers out and in differ in number, with both counts."""
+    amount = F.col(columns.amount)
+    legs = ledger.filter((F.col(columns.category) == category) & (amount != 0))
+    size = F.abs(amount).cast("decimal(10,2)").alias(columns.amount)
+    counted = legs.groupBy(columns.date, columns.currency, size).agg(
+        F.count_if(amount < 0).alias("out_legs"), F.count_if(amount > 0).alias("in_legs")
+    )
+    return counted.filter("out_legs != in_legs")

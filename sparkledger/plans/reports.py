@@ -46,6 +46,16 @@ def summary_float32_bit_parity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summarize_float32_truncating(load(spark, folder))
 
 
+def account_balances_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account and currency's balance at the end of every month with transactions, beside the month's net."""
+    return reports.balances(reports.net(load(spark, folder), Grain.MONTHLY))
+
+
+def unmatched_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers whose outgoing and incoming legs differ in number, by day, currency and size."""
+    return reports.unmatched_transfers(load(spark, folder))
+
+
 # Roles bound to the renamed columns of a ledger from another system.
 RENAMED_COLUMNS = LedgerColumns(
     date="booked_on",
@@ -232,3 +242,17 @@ SELECT Akaun, Wang, CAST(date_trunc('month', Tarikh) AS DATE) AS Tarikh,
 FROM ledger_entries
 GROUP BY Akaun, Wang, CAST(date_trunc('month', Tarikh) AS DATE)
 """
+
+ACCOUNT_BALANCES_MONTHLY_SQL = f"""
+SELECT Akaun, Wang, Tarikh, Jumlah,
+       CAST(sum(coalesce(Jumlah, 0)) OVER (PARTITION BY Akaun, Wang ORDER BY Tarikh) AS DECIMAL(20,2)) AS Balance
+FROM ({NET_MONTHLY_SQL})
+"""
+UNMATCHED_TRANSFERS_SQL = """
+SELECT Tarikh, Wang, abs(Jumlah) AS Jumlah,
+       count(*) FILTER (WHERE Jumlah < 0) AS out_legs, count(*) FILTER (WHERE Jumlah > 0) AS in_legs
+FROM ledger_entries
+WHERE Kategori = 'Pertukaran' AND Jumlah <> 0
+GROUP BY Tarikh, Wang, abs(Jumlah)
+HAVING out_legs <> in_legs
+"""

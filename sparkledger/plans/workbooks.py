@@ -70,6 +70,16 @@ def xlsx_decode_cells(spark: SparkSession, folder: str) -> DataFrame:
     return wb.decoded_rows(staged.decoded)
 
 
+def workbook_sheet_rows_with_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of workbooks whose tables start anywhere in their sheets and may hold blank rows.
+
+    Rows count from the sheet's first used row and cells from its leftmost
+    used column; formats without a value don't count as use.
+    """
+    files = spark.read.parquet(f"{folder.rstrip('/')}/spaced_workbooks.parquet")
+    return wb.decoded_rows(stage_decoded(spark, files).decoded)
+
+
 def xlsx_header_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Column names and declared types from the first row of each workbook's January sheet."""
     decoded = wb.decode_workbooks(wb.newest_versions(load_files(spark, folder)), ["Jan"])

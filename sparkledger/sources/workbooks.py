@@ -49,10 +49,8 @@ SHEET_LIST_SCHEMA = T.StructType(
 # Rows per Arrow batch a decoding task emits.
 BATCH_ROWS = 4096
 
-# Bytes of workbook content one decoding task takes on, and the most tasks one
-# decoding stage is given (beyond that, tasks take on more bytes each).
+# Bytes of workbook content one decoding task takes on.
 TASK_BYTES = 32 * 1024 * 1024
-MAX_DECODE_TASKS = 100_000
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,14 +105,13 @@ def decode_partitions(files: DataFrame, task_bytes: int = TASK_BYTES) -> int:
 
     The total comes from the ``length`` column alone (a metadata-only job), so
     a handful of large workbooks still spread over every core and a huge
-    folder gets tasks of about ``task_bytes`` each, up to
-    :data:`MAX_DECODE_TASKS` tasks.
+    folder gets tasks of about ``task_bytes`` each.
     """
     spark = files.sparkSession
     size = F.col("length") if "length" in files.columns else F.octet_length("content")
     total = files.agg(F.sum(size)).first()[0] or 0
     wanted = -(-int(total) // task_bytes)
-    return max(spark.sparkContext.defaultParallelism, min(wanted, MAX_DECODE_TASKS))
+    return max(spark.sparkContext.defaultParallelism, wanted)
 
 
 def spread_workbooks(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:

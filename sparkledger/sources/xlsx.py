@@ -225,7 +225,8 @@ class Workbook:
                 inline = _text_of(child)
         if t == "inlineStr":
             return None if inline is None else ("string", None, inline)
-        if v is None:
+        # A number, boolean or shared text saved without a value is a blank cell.
+        if v is None or t != "str" and not v.strip():
             return None
         if t == "s":
             return ("string", None, self._shared[int(v)])

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkledger.functions.periods import DEFAULT_ANCHOR, Grain, period_start
 from sparkledger.operators.reports import mean_to_cent
 from sparkledger.schema import DEFAULT_COLUMNS, LEDGER_SCHEMA, LedgerColumns
+from sparkledger.streaming.commits import commit, committed
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,7 +95,9 @@ def start_report(
         raise ValueError(f"unknown output mode {output_mode!r}; use one of {OUTPUT_MODES}")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.parquet(f"{out}/epoch={epoch:012d}/attempt=a{uuid.uuid4().hex}")
+        tag = f"epoch={epoch:012d}/attempt=a{uuid.uuid4().hex}"
+        batch.write.parquet(f"{out}/{tag}")
+        commit(batch.sparkSession, out, tag)
 
     writer = (
         report.writeStream.outputMode(output_mode)
@@ -111,15 +114,15 @@ def start_report(
 def current_report(spark: SparkSession, out: str, keys: list[str] | None = None) -> DataFrame:
     """The current report published by :func:`start_report`.
 
-    Spark publishes a folder's data files only when its write job succeeds, so
-    every attempt holding rows is complete, and attempts of one epoch are
-    equal.  Without ``keys`` (complete mode) the newest epoch is the report.
+    Only attempts with a commit record count, so one that a crash cut short is
+    never read.  Without ``keys`` (complete mode) the newest epoch is the report.
     With ``keys`` (update mode) each key's row is taken from the newest epoch
     that changed it.
     """
-    published = spark.read.parquet(out)
+    attempts = committed(spark, out)
+    published = spark.read.parquet(out).join(attempts, ["epoch", "attempt"], "left_semi")
     if keys is None:
-        newest = published.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+        newest = attempts.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
         if newest is None:
             raise ValueError(f"no report has been published under {out} yet")
         latest = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))

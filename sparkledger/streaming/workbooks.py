@@ -11,8 +11,8 @@ path it holds and appends, under ``<out>``:
 Nothing is rewritten or deleted.  :func:`snapshot` compacts the state so far
 into one table that later reads start from.  Each batch writes new folders
 ``epoch=<batch id>/attempt=<random id>``; a batch replayed after a failure
-writes another attempt, and readers use one attempt per epoch (the one whose
-``versions`` were written, which happens last).  The current ledger is the
+writes another attempt, and readers use one attempt per epoch, of those with a
+commit record, which is written last.  The current ledger is the
 rows of each path's newest version when that version was accepted, so a
 newer version replaces all rows of an older one and a rejected newest
 version removes the path.  Progress lives in the query checkpoint, so a
@@ -33,6 +33,7 @@ from sparkledger.operators.combine import combine_decoded
 from sparkledger.operators.ingest import DEFAULT_OPTIONS, IngestOptions
 from sparkledger.schema import DEFAULT_COLUMNS, MONTH_SHEETS
 from sparkledger.sources import workbooks as wb
+from sparkledger.streaming.commits import commit, committed
 
 
 def apply_versions(
@@ -55,6 +56,7 @@ def apply_versions(
     combined.ledger.join(times, "path").write.parquet(f"{out}/rows/{tag}")
     versions = times.join(combined.rejects, "path", "left")
     versions.write.parquet(f"{out}/versions/{tag}")
+    commit(spark, out, tag)
 
 
 def start_workbook_ingest(
@@ -94,7 +96,7 @@ def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame, Dat
     if not _exists(spark, f"{out}/snapshot-versions"):
         return None
     versions = spark.read.parquet(f"{out}/snapshot-versions")
-    newest = versions.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    newest = committed(spark, f"{out}/snapshot-versions").agg(F.max(F.struct("epoch", "attempt"))).first()[0]
     if newest is None:
         return None
     pick = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))
@@ -104,9 +106,8 @@ def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame, Dat
 
 def _applied(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """Every applied version verdict and ledger row since the newest snapshot (snapshot included)."""
-    versions = spark.read.parquet(f"{out}/versions")
-    attempts = versions.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    versions = _chosen(versions, attempts)
+    attempts = committed(spark, out)
+    versions = _chosen(spark.read.parquet(f"{out}/versions"), attempts)
     rows = _chosen(spark.read.parquet(f"{out}/rows"), attempts)
     snap = _newest_snapshot(spark, out)
     if snap is not None:
@@ -142,20 +143,24 @@ def current_rejects(spark: SparkSession, out: str) -> DataFrame:
     return latest.filter(F.col("reason").isNotNull()).select("path", "modificationTime", "reason", "sheet")
 
 
-def snapshot(spark: SparkSession, out: str) -> int:
+def snapshot(spark: SparkSession, out: str) -> int | None:
     """Write the current state as a snapshot; later reads start from it.
 
     The snapshot holds each path's newest verdict and the rows of accepted
     newest versions, tagged with the newest applied epoch, so readers combine
     it with later epochs only instead of the whole history.  Older epochs stay
-    on disk untouched.  Returns the epoch the snapshot covers.
+    on disk untouched.  Returns the epoch the snapshot covers,
+    or None, having written nothing, if no version has been applied yet.
     """
+    if not _exists(spark, f"{out}/versions"):
+        return None
     versions, _ = _applied(spark, out)
     top = versions.agg(F.max("epoch")).first()[0]
     if top is None:
-        raise ValueError(f"nothing has been applied under {out} yet")
+        return None
     latest, ledger = _current(spark, out)
     tag = f"epoch={top:012d}/attempt=a{uuid.uuid4().hex}"
     ledger.drop("epoch", "attempt").write.parquet(f"{out}/snapshot-rows/{tag}")
     latest.drop("epoch", "attempt").write.parquet(f"{out}/snapshot-versions/{tag}")
+    commit(spark, f"{out}/snapshot-versions", tag)
     return top
