@@ -25,7 +25,7 @@ from sparkledger.llm.hashing import MIX, span_hashes
 from sparkledger.llm.tables import stored
 from sparkledger.session import ship_to_workers
 
-TERM_BITS, RANK = 15, 72
+TERM_BITS, RANK = 15, 64
 PASSAGE, WINDOW, STEP = 32, 20, 10
 MIN_COSINE = 0.5
 SAME_WORDING, REWORDED = 0.75, 0.6
@@ -63,7 +63,7 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
     names = [f"s{k}" for k in range(rank)]
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, count = np.zeros((1 << TERM_BITS, rank)), np.zeros(1 << TERM_BITS)
+        total, count = np.zeros((1 << TERM_BITS, rank), np.float32), np.zeros(1 << TERM_BITS)
         for batch in batches:
             for text in batch["text"]:
                 for part in _pieces(word_hashes(text)):
@@ -78,7 +78,7 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
         used = np.flatnonzero(count)
         yield pd.DataFrame(total[used], columns=names).assign(term=used, n=count[used])
 
-    parts = docs.select("text").mapInPandas(sketch, ", ".join(f"{s} double" for s in names) + ", term long, n double")
+    parts = docs.select("text").mapInPandas(sketch, ", ".join(f"{s} float" for s in names) + ", term long, n double")
     sums = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", *names))).toPandas()
     if sums.empty:
         return random
