@@ -22,7 +22,7 @@ size).  An amount that does not fit is never dropped silently.
 
 Everything here is DataFrame code: one shuffle removes repeated rows, the
 per-workbook header is joined back by path (adaptive execution broadcasts it
-when it is measured small and splits a dominant workbook otherwise), and the
+when it is measured small; otherwise a workbook's rows meet in one task), and the
 rejection status is a partial aggregate per path.
 """
 
