@@ -62,15 +62,18 @@ class AttentionModel:
         z = a @ v
         return x, q, k, v, a, z, x + z @ w["o"]
 
-    def log_probabilities(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Natural log probability of each of ``ids``, given windows of the ids ``before`` them."""
-        h = self._attend(before)[-1].reshape(-1, WIDTH)
-        last, (group, member) = before.ravel(), np.divmod(ids.ravel(), GROUP)
+    def log_probabilities(self, before: np.ndarray, ids: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Natural log probability of each of ``ids``, given windows of the ids ``before`` them; 0 where not ``wanted``."""
+        wanted = np.ones(ids.shape, bool) if wanted is None else wanted
+        h = self._attend(before)[-1][wanted]
+        last, (group, member) = before[wanted], np.divmod(ids[wanted], GROUP)
         found = _log_softmax(h @ self.w["c"] + self.w["cb"] + self.groups[last])[np.arange(len(h)), group]
         for g in np.unique(group):
             at = np.flatnonzero(group == g)
             found[at] += _log_softmax(h[at] @ self.w["u"][g] + self.w["ub"][g] + self.members[last[at], g])[np.arange(len(at)), member[at]]
-        return found.reshape(ids.shape)
+        result = np.zeros(ids.shape, found.dtype)
+        result[wanted] = found
+        return result
 
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
@@ -146,6 +149,6 @@ def sequence_scores(model: AttentionModel, sequences: list[np.ndarray], batch: i
     total = np.zeros(len(sequences))
     for start in range(0, len(at), batch):
         part = slice(start, start + batch)
-        found = model.log_probabilities(before[at[part]], ids[at[part]])
-        total += np.bincount(owner[part], (found * scored[part]).sum(axis=1, dtype=np.float64), len(total))
+        found = model.log_probabilities(before[at[part]], ids[at[part]], scored[part])
+        total += np.bincount(owner[part], found.sum(axis=1, dtype=np.float64), len(total))
     return total
