@@ -42,7 +42,15 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+    return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.uint16)
+
+
+def _sums(vectors: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+    """The summed vectors of each run of ``size`` terms, the last run perhaps shorter."""
+    found = vectors.take(terms, axis=0)
+    whole = len(terms) // size * size
+    sums = found[:whole].reshape(-1, size, found.shape[1]).sum(axis=1)
+    return sums if whole == len(terms) else np.concatenate([sums, found[whole:].sum(axis=0, keepdims=True)])
 
 
 def _pieces(hashes: np.ndarray, size: int = 1 << 15) -> Iterator[np.ndarray]:
@@ -68,12 +76,11 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
             for text in batch["text"]:
                 for part in _pieces(word_hashes(text)):
                     terms = _terms(part)
-                    starts = np.arange(0, len(terms), PASSAGE)
-                    seen = np.add.reduceat(random[terms], starts, axis=0)
+                    seen = _sums(random, terms, PASSAGE)
                     order = np.argsort(terms, kind="stable")
                     own = terms[order]
                     first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                    total[own[first]] += np.add.reduceat(seen[order // PASSAGE], first, axis=0)
+                    total[own[first]] += np.add.reduceat(seen.take(order // PASSAGE, axis=0), first, axis=0)
                     count[own[first]] += np.diff(np.r_[first, len(own)])
         used = np.flatnonzero(count)
         yield pd.DataFrame(total[used], columns=names).assign(term=used, n=count[used])
@@ -98,7 +105,7 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
 
 def _windows(directions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Unit vectors of windows of ``WINDOW`` words that start every ``STEP`` words and reach the end."""
-    steps = np.add.reduceat(directions[_terms(hashes)], np.arange(0, len(hashes), STEP), axis=0)
+    steps = _sums(directions, _terms(hashes), STEP)
     sums = steps[:-1] + steps[1:] if len(steps) > 1 else steps
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
@@ -160,13 +167,13 @@ def prepared_items(benchmark: DataFrame, directions: np.ndarray) -> Items:
 
 def leaks_in(text: str | None, items: Items, directions: np.ndarray, min_cosine: float = MIN_COSINE) -> list[tuple]:
     """``item_id``, share of the item's words in common order, whether its answer is there, and cosine, for each leak."""
-    hashes, best = word_hashes(text), {}
+    hashes, best, compared = word_hashes(text), {}, set()
     if not len(hashes) or not items.ids:
         return []
     windows = _windows(directions, hashes)
     for start in range(0, len(windows), 4096):
         near = windows[start : start + 4096] @ items.vectors.T
-        at, k = np.nonzero(near >= min_cosine)
+        at, k = np.divmod(np.flatnonzero(near >= min_cosine), near.shape[1])
         # Three fifths of the window's words must be the item's, in whatever order, before their order is compared.
         places = np.minimum((start + at[:, None]) * STEP + np.arange(WINDOW), len(hashes) - 1)
         half = items.has_word[items.slots(items.owner[k][:, None], hashes[places])].mean(axis=1) >= 0.6
@@ -174,6 +181,10 @@ def leaks_in(text: str | None, items: Items, directions: np.ndarray, min_cosine:
             item = items.owner[k]
             words = items.words[item]
             begin = (start + at) * STEP - items.offset[k] - WINDOW
+            # Windows in step with each other lead to the same part of the text.
+            if (item, begin) in compared:
+                continue
+            compared.add((item, begin))
             region = hashes[max(begin, 0) : begin + len(words) + 2 * WINDOW + STEP]
             share = common_words(words, region) / len(words)
             if share >= REWORDED and share > best.get(item, (0,))[0]:
