@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.operators.ingest import DEFAULT_OPTIONS, REJECT_REASONS, IngestOptions, ingest_rows
 from sparkledger.schema import DEFAULT_COLUMNS, LedgerColumns
-from sparkledger.sources.workbooks import ISSUES, decoded_rows, workbook_issues
+from sparkledger.sources.workbooks import ISSUES, workbook_issues
 
 # Reject reasons in the order the first that applies is chosen.
 REASONS = (*ISSUES, *REJECT_REASONS)
@@ -26,12 +26,21 @@ REASONS = (*ISSUES, *REJECT_REASONS)
 
 @dataclass
 class Combined:
-    """The ledger (with ``path``), the rejects and, with header checking, the mismatches."""
+    """The rejects, the mismatched headers and every workbook's complete rows, rejected ones included."""
 
-    ledger: DataFrame
+    complete: DataFrame
     rejects: DataFrame
     header_mismatches: DataFrame
 
+    @property
+    def ledger(self) -> DataFrame:
+        """The ledger, with ``path``."""
+        return self.ledger_without(self.rejects)
+
+    def ledger_without(self, rejects: DataFrame) -> DataFrame:
+        """The ledger, given a saved copy of the rejects so that they aren't worked out again."""
+        return self.complete.join(rejects.select("path"), "path", "left_anti")
+
 
 def _header_names(cells_col: str = "cells"):
     return F.transform(F.col(cells_col), lambda c: F.coalesce(c["text"], F.lit("")))
@@ -62,7 +71,8 @@ def combine_decoded(
     check_headers: bool = False,
 ) -> Combined:
     """Combine a :func:`sparkledger.sources.workbooks.decode_workbooks` result."""
-    rows = decoded_rows(decoded)
+    # An unreadable workbook may have given rows before its issue; the rejects hold its path.
+    rows = decoded.filter(F.col("issue").isNull()).drop("issue")
     ingested = ingest_rows(rows, columns, options, dedupe=False, drop_rejected=False)
     candidates = [_ranked(workbook_issues(decoded)), _ranked(ingested.rejects.select("path", "reason", "sheet"))]
     rejects = (
@@ -77,7 +87,32 @@ def combine_decoded(
             "path", F.lit("bad_header").alias("reason"), F.lit(None).cast("string").alias("sheet")
         )
         rejects = rejects.unionByName(extra)
-    ledger = ingested.complete.join(rejects.select("path"), "path", "left_anti").select(
-        "path", *columns.names(), *options.extra_columns
+    complete = ingested.complete.select("path", *columns.names(), *options.extra_columns)
+    return Combined(complete, rejects, mismatches)
+
+
+def version_changes(rows: DataFrame, versions: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Transactions that each version of a workbook added to or removed from the one before it.
+
+    ``rows`` are the ledger rows of every version, ``versions`` every ``path``
+    and ``modificationTime``, also of versions without rows.  ``change`` is a
+    transaction's copies in the later version minus those in the earlier one,
+    never 0.  Each row counts for its own version and against the next, so
+    copies are added up before the one shuffle of the rows.
+    """
+    by_time = Window.partitionBy("path").orderBy("modificationTime")
+    around = versions.select("path", "modificationTime").distinct().select(
+        "path",
+        "modificationTime",
+        F.lag("modificationTime").over(by_time).alias("before"),
+        F.lead("modificationTime").over(by_time).alias("after"),
+    )
+    own = F.when(F.col("before").isNotNull(), F.struct(F.col("modificationTime").alias("at"), F.lit(1).alias("n")))
+    following = F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("at"), F.lit(-1).alias("n")))
+    return (
+        rows.join(around, ["path", "modificationTime"])
+        .select("path", *columns.names(), F.explode(F.array_compact(F.array(own, following))).alias("c"))
+        .groupBy("path", F.col("c.at").alias("modificationTime"), *columns.names())
+        .agg(F.sum("c.n").alias("change"))
+        .filter(F.col("change") != 0)
     )
-    return Combined(ledger, rejects, mismatches)

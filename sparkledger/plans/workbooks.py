@@ -17,11 +17,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkledger.functions.periods import Grain
 from sparkledger.operators import reports
-from sparkledger.operators.combine import Combined, combine_decoded
+from sparkledger.operators.combine import Combined, combine_decoded, version_changes
 from sparkledger.operators.ingest import IngestOptions
 from sparkledger.schema import LEDGER_SCHEMA, MONTH_SHEETS
 from sparkledger.session import fresh_work_dir
@@ -82,7 +83,7 @@ def workbook_sheet_rows_with_gaps(spark: SparkSession, folder: str) -> DataFrame
 
 def xlsx_header_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Column names and declared types from the first row of each workbook's January sheet."""
-    decoded = wb.decode_workbooks(wb.newest_versions(load_files(spark, folder)), ["Jan"])
+    decoded = wb.decode_workbooks(wb.newest_versions(load_files(spark, folder)), ["Jan"], sheet_rows=1)
     return wb.header_schema(decoded)
 
 
@@ -97,10 +98,15 @@ def _combine(
     return staged, combine_decoded(staged.decoded, options=options, check_headers=check_headers)
 
 
+def _saved_ledger(spark: SparkSession, staged: Staged, combined: Combined) -> DataFrame:
+    """The ledger, worked out from the rejects list once that is written."""
+    write_parquet(combined.rejects, f"{staged.folder}/rejects")
+    return combined.ledger_without(spark.read.parquet(f"{staged.folder}/rejects"))
+
+
 def _write_outputs(spark: SparkSession, staged: Staged, combined: Combined) -> DataFrame:
     """Write the rejects list and the ledger table; return the ledger read back."""
-    write_parquet(combined.rejects, f"{staged.folder}/rejects")
-    write_parquet(combined.ledger, f"{staged.folder}/ledger")
+    write_parquet(_saved_ledger(spark, staged, combined), f"{staged.folder}/ledger")
     return spark.read.parquet(f"{staged.folder}/ledger")
 
 
@@ -157,8 +163,7 @@ CSV_LEDGER_SCHEMA = T.StructType([T.StructField("path", T.StringType())] + list(
 def combine_workbooks_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the folder and export the ledger as CSV with exact amounts."""
     staged, combined = _combine(spark, folder)
-    write_parquet(combined.rejects, f"{staged.folder}/rejects")
-    write_csv(combined.ledger, f"{staged.folder}/ledger-csv")
+    write_csv(_saved_ledger(spark, staged, combined), f"{staged.folder}/ledger-csv")
     return read_csv(spark, f"{staged.folder}/ledger-csv", CSV_LEDGER_SCHEMA)
 
 
@@ -174,6 +179,21 @@ def workbooks_to_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.summarize(_write_outputs(spark, staged, combined))
 
 
+def workbook_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that each re-save of a workbook added to or removed from the ledger."""
+    files = load_files(spark, folder).filter(F.col("path").endswith(wb.WORKBOOK_SUFFIX))
+    # Every version is combined as a workbook of its own, named by its path and time.
+    micros = F.unix_micros("modificationTime").cast("string")
+    named = wb.spread_workbooks(files.select(F.concat_ws("|", micros, "path").alias("path"), "content"))
+    out = fresh_work_dir(spark, "workbook-versions")
+    write_parquet(wb.decode_workbooks(named.dropDuplicates(["path"])), f"{out}/decoded")
+    staged = Staged(out, spark.read.parquet(f"{out}/decoded"))
+    ledger = _saved_ledger(spark, staged, combine_decoded(staged.decoded))
+    time = F.timestamp_micros(F.substring_index("path", "|", 1).cast("long"))
+    rows = ledger.withColumn("modificationTime", time).withColumn("path", F.expr("substring(path, instr(path, '|') + 1)"))
+    return version_changes(rows, files)
+
+
 LATEST_WORKBOOK_VERSIONS_SQL = """
 SELECT path, CAST(max(modificationTime) AS TIMESTAMP) AS modificationTime, arg_max(length, modificationTime) AS length,
        count(*) AS versions

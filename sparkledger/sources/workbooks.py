@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,7 @@ def newest_versions(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame
     )
 
 
-def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> Iterator[tuple]:
+def _decode_one(path: str, content: bytes | None, sheets: Sequence[str], sheet_rows: int | None = None) -> Iterator[tuple]:
     """Decoded rows and issues of one workbook, streamed.
 
     A workbook that turns out unreadable part-way ends with a
@@ -159,7 +160,7 @@ def _decode_one(path: str, content: bytes | None, sheets: Sequence[str]) -> Iter
             if name not in present:
                 continue
             n = 0
-            for n, cells in enumerate(book.rows(name), start=1):
+            for n, cells in enumerate(islice(book.rows(name), sheet_rows), start=1):
                 yield (path, name, pos, n - 1, book.date1904, cells, None)
             if pos == 0 and n == 0:
                 yield (path, None, None, None, book.date1904, None, "empty_first_sheet")
@@ -200,13 +201,17 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spread: bool = False) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spread: bool = False, sheet_rows: int | None = None
+) -> DataFrame:
     """Decode the requested sheets of every workbook in ``files`` (``path``, ``content``).
 
     ``sheet_pos`` is the sheet's place in ``sheets``; a sheet named twice is
     decoded twice.  Workbook issues come as rows with ``issue`` set.
     :func:`newest_versions` already spreads workbooks over tasks by size;
     for another listing pass ``spread=True`` (:func:`spread_workbooks`).
+    ``sheet_rows`` stops reading each sheet after so many rows, for callers
+    that only need its header.
     """
     if spread:
         files = spread_workbooks(files)
@@ -233,7 +238,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] = MONTH_SHEETS, spr
             paths = batch.column("path")
             contents = batch.column("content")
             for i in range(batch.num_rows):
-                for row in _decode_one(paths[i].as_py(), contents[i].as_py(), sheets):
+                for row in _decode_one(paths[i].as_py(), contents[i].as_py(), sheets, sheet_rows):
                     pending.append(row)
                     if len(pending) >= BATCH_ROWS:
                         yield _to_batch(pending, arrow_schema)
@@ -296,9 +301,10 @@ def header_schema(decoded: DataFrame) -> DataFrame:
 
     The header is the first row of the first requested sheet; a blank cell is
     an empty name.  Only ``Tarikh`` (a date) and ``Jumlah`` (money) declare a
-    type other than text, matched exactly.
+    type other than text, matched exactly.  A workbook damaged after its
+    header still has one.
     """
-    head = decoded_rows(decoded).filter((F.col("sheet_pos") == 0) & (F.col("row_pos") == 0))
+    head = decoded.filter(F.col("issue").isNull() & (F.col("sheet_pos") == 0) & (F.col("row_pos") == 0))
     cells = head.select("path", F.posexplode("cells").alias("position", "cell"))
     name = F.coalesce(F.col("cell")["text"], F.lit(""))
     date, amount = DEFAULT_COLUMNS.date, DEFAULT_COLUMNS.amount
