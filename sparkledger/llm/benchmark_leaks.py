@@ -3,8 +3,9 @@
 Documents are cut into passages, whose TF-IDF vectors span a latent space: a
 randomised singular value decomposition, its products summed up by Spark,
 gives the directions.  Windows of every document and of the items are then
-compared in that space by cosine.  Near ones are candidates; a candidate is a
-leak if the longest common subsequence of words covers most of the item, or
+compared in that space by cosine.  Near ones are candidates, and so is every
+stretch of text with as many of an item's rarest words as a leak must hold,
+whatever its cosine and however short the item.  A candidate is a leak if the longest common subsequence of words covers most of the item, or
 covers half of it and the item's answer is there too.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,8 @@ MIN_COSINE = 0.5
 SAME_WORDING, REWORDED = 0.75, 0.6
 # A shorter answer turns up by chance.
 ANSWER_WORDS = 3
+# One other word makes a shorter item another question, so all its words must be there.
+SHORT_ITEM = 8
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -58,8 +61,8 @@ def _pieces(hashes: np.ndarray, size: int = 1 << 15) -> Iterator[np.ndarray]:
         yield hashes[start : start + size]
 
 
-def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
-    """A vector of ``rank`` numbers for each term, its inverse document frequency included.
+def latent_directions(docs: DataFrame, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+    """A vector of ``rank`` numbers for each term, its inverse document frequency included, and that frequency alone.
 
     With A the passages' term counts times the terms' weights, one pass over
     all documents gives ``A'A`` times a random matrix; the weights can be
@@ -88,7 +91,7 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
     parts = docs.select("text").mapInPandas(sketch, ", ".join(f"{s} float" for s in names) + ", term long, n double")
     sums = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", *names))).toPandas()
     if sums.empty:
-        return random
+        return random, np.ones(1 << TERM_BITS)
     term, count = sums["term"].to_numpy(), sums["n"].to_numpy()
     weight = np.log(1 + max(count.sum() / PASSAGE, 1) / count)
     sketched = weight[:, None] * sums[names].to_numpy()
@@ -100,7 +103,9 @@ def latent_directions(docs: DataFrame, rank: int = RANK) -> np.ndarray:
     directions = directions[:, 1:] / np.maximum(spread[1:], spread[0] * 1e-6)
     result = np.zeros((1 << TERM_BITS, directions.shape[1]), np.float32)
     result[term] = weight[:, None] * directions
-    return result
+    rarity = np.full(1 << TERM_BITS, np.inf)
+    rarity[term] = weight
+    return result, rarity
 
 
 def _windows(directions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -123,6 +128,63 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+@dataclass
+class Anchors:
+    """Words of which every leak of an item holds some.
+
+    A leak has at least ``least`` of an item's n words, so at least t of its
+    n - ``least`` + t rarest ones, for any t.  ``needed`` is that t and
+    ``reach`` the number of words a leak may spread over, for each item.
+    """
+
+    words: np.ndarray
+    first: np.ndarray
+    owner: np.ndarray
+    needed: np.ndarray
+    reach: np.ndarray
+    maybe: np.ndarray
+
+    @staticmethod
+    def of(words: list[np.ndarray], rarity: np.ndarray) -> Anchors:
+        n = np.array([len(w) for w in words], int)
+        least = np.where(n < SHORT_ITEM, n, np.ceil(REWORDED * n - 1e-9).astype(int))
+        needed = (least + 2) // 3
+        pairs = set()
+        for i, w in enumerate(words):
+            # One or two words turn up by chance.
+            if len(w) >= ANSWER_WORDS:
+                rarest = np.argsort(-rarity[_terms(w)], kind="stable")[: n[i] - least[i] + needed[i]]
+                pairs.update((x, i) for x in w[rarest].tolist())
+        ordered = sorted(pairs)
+        found, first = np.unique(np.array([x for x, _ in ordered], np.uint64), return_index=True)
+        maybe = np.zeros(1 << 20, bool)
+        maybe[found >> np.uint64(44)] = True
+        reach = np.where(n < SHORT_ITEM, n + n // 4, 2 * n)
+        return Anchors(found, np.append(first, len(ordered)), np.array([i for _, i in ordered], int), needed, reach, maybe)
+
+    def stretches(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
+        """Item, begin and end of stretches that together cover every place where a leak can be."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        if not len(at) or not len(self.words):
+            return []
+        k = np.minimum(np.searchsorted(self.words, hashes[at]), len(self.words) - 1)
+        same = self.words[k] == hashes[at]
+        at, k = at[same], k[same]
+        times = self.first[k + 1] - self.first[k]
+        inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item, place = np.divmod(np.sort(self.owner[np.repeat(self.first[k], times) + inner] * len(hashes) + np.repeat(at, times)), len(hashes))
+        start = np.arange(len(item))
+        last = start + self.needed[item] - 1
+        start, last = start[last < len(item)], last[last < len(item)]
+        close = (item[last] == item[start]) & (place[last] - place[start] < self.reach[item[start]])
+        found = set()
+        for i, a, b in zip(item[start[close]].tolist(), place[start[close]].tolist(), place[last[close]].tolist()):
+            reach = int(self.reach[i])
+            step = max(reach // 8, 1)
+            found.update((i, g * step, g * step + reach + step - 1) for g in range(max(b - reach + 1, 0) // step, a // step + 1))
+        return sorted(found)
+
+
 @dataclass
 class Items:
     """The benchmark, ready to search: its words, answers, and window vectors with the item each belongs to."""
@@ -134,6 +196,7 @@ class Items:
     owner: np.ndarray
     offset: np.ndarray
     has_word: np.ndarray
+    anchors: Anchors
 
     def slots(self, item: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Places in ``has_word`` for words of items."""
@@ -141,7 +204,7 @@ class Items:
         return mixed >> np.uint64(65 - len(self.has_word).bit_length())
 
 
-def prepared_items(benchmark: DataFrame, directions: np.ndarray) -> Items:
+def prepared_items(benchmark: DataFrame, directions: np.ndarray, rarity: np.ndarray) -> Items:
     """Items with words, from ``item_id``, ``text`` and, if there is one, ``answer``.
 
     Without an answer the last sentence serves as one.  The benchmark is the
@@ -159,7 +222,7 @@ def prepared_items(benchmark: DataFrame, directions: np.ndarray) -> Items:
     table = np.concatenate(vectors) if rows else np.zeros((0, directions.shape[1]), np.float32)
     # A table of hashed pairs of item and word, at most one thirty-second full.
     size = 1 << (32 * sum(map(len, words)) + 1024).bit_length()
-    items = Items([r.item_id for r in rows], words, answers, table, owner, offset, np.zeros(size, bool))
+    items = Items([r.item_id for r in rows], words, answers, table, owner, offset, np.zeros(size, bool), Anchors.of(words, rarity))
     for i, w in enumerate(words):
         items.has_word[items.slots(np.full(len(w), i), w)] = True
     return items
@@ -171,6 +234,15 @@ def leaks_in(text: str | None, items: Items, directions: np.ndarray, min_cosine:
     if not len(hashes) or not items.ids:
         return []
     windows = _windows(directions, hashes)
+
+    def judge(item: int, region: np.ndarray, least: float, cosine: Callable[[], float]) -> None:
+        words, answer = items.words[item], items.answers[item]
+        share = common_words(words, region) / len(words)
+        if share >= least and share > best.get(item, (0,))[0]:
+            answered = len(answer) >= ANSWER_WORDS and common_words(answer, region) >= SAME_WORDING * len(answer)
+            if share >= SAME_WORDING or answered:
+                best[item] = (share, answered, cosine())
+
     for start in range(0, len(windows), 4096):
         near = windows[start : start + 4096] @ items.vectors.T
         at, k = np.divmod(np.flatnonzero(near >= min_cosine), near.shape[1])
@@ -179,19 +251,18 @@ def leaks_in(text: str | None, items: Items, directions: np.ndarray, min_cosine:
         half = items.has_word[items.slots(items.owner[k][:, None], hashes[places])].mean(axis=1) >= 0.6
         for at, k in zip(at[half], k[half]):
             item = items.owner[k]
-            words = items.words[item]
             begin = (start + at) * STEP - items.offset[k] - WINDOW
             # Windows in step with each other lead to the same part of the text.
             if (item, begin) in compared:
                 continue
             compared.add((item, begin))
-            region = hashes[max(begin, 0) : begin + len(words) + 2 * WINDOW + STEP]
-            share = common_words(words, region) / len(words)
-            if share >= REWORDED and share > best.get(item, (0,))[0]:
-                answer = items.answers[item]
-                answered = len(answer) >= ANSWER_WORDS and common_words(answer, region) >= SAME_WORDING * len(answer)
-                if share >= SAME_WORDING or answered:
-                    best[item] = (share, answered, float(near[at, k]))
+            region = hashes[max(begin, 0) : begin + len(items.words[item]) + 2 * WINDOW + STEP]
+            judge(item, region, REWORDED, lambda: float(near[at, k]))
+    for item, begin, end in items.anchors.stretches(hashes):
+        if best.get(item, (0,))[0] < 1:
+            here = windows[max(begin // STEP - 1, 0) : end // STEP + 1]
+            least = 1 if len(items.words[item]) < SHORT_ITEM else REWORDED
+            judge(item, hashes[begin:end], least, lambda: float((here @ items.vectors[items.owner == item].T).max()))
     return [(items.ids[i], *found) for i, found in sorted(best.items())]
 
 
@@ -201,8 +272,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null, blank and empty texts and items leak nothing; repeated documents
     repeat their leaks; other columns are left out.
     """
-    directions = latent_directions(docs)
-    items = prepared_items(benchmark, directions)
+    directions, rarity = latent_directions(docs)
+    items = prepared_items(benchmark, directions, rarity)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

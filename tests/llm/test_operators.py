@@ -53,6 +53,15 @@ def test_exact_and_reworded_items_are_found(spark):
     assert benchmark_leaks.find_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    filler = lambda n: " ".join(f"filler{(n * 31 + k * k) % 97}" for k in range(120))
+    items = {n: " ".join(f"short{n}x{k}" for k in range(n)) for n in (3, 6, 8, 10, 11, 12)}
+    changed = items[6].replace("short6x5", "other")
+    docs = _docs(spark, [f"{filler(n)} {items[n]} {filler(n + 1)}" if n in items else f"{filler(n)} {changed} {filler(n)}" for n in range(13)])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(n, n) for n in items}
+
+
 def test_common_words_equals_the_textbook_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
