@@ -62,6 +62,16 @@ def test_short_items_are_found_inside_longer_texts(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(n, n) for n in items}
 
 
+def test_items_with_many_inserted_or_replaced_words_are_found(spark):
+    filler = lambda n: " ".join(f"filler{(n * 31 + k * k) % 97}" for k in range(120))
+    spread = " ".join(f"word{k}" + f" extra{k}" for k in range(32))
+    replaced = " ".join(f"word{k}" if k % 4 else f"other{k}" for k in range(32))
+    unlike = " ".join(f"word{k}" if k % 2 else f"other{k}" for k in range(32))
+    docs = _docs(spark, [f"{filler(n)} {t} {filler(n + 5)}" for n, t in enumerate([spread, replaced, unlike])])
+    benchmark = spark.createDataFrame([(7, " ".join(f"word{k}" for k in range(32)))], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {0, 1}
+
+
 def test_common_words_equals_the_textbook_table():
     rng = np.random.default_rng(1)
     for _ in range(50):
