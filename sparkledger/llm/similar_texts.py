@@ -16,6 +16,7 @@ never its pairs.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -31,9 +32,8 @@ from sparkledger.session import ship_to_workers
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# A pair with similarity s shares a path of d shingles with chance s**d.  At 0.8, eight runs miss 3 pairs in a million
-# where buckets are small after one shingle, and 3 in a thousand where they need all three.
-RUNS, DEPTH = 8, 3
+# Splits of a path at most, and the share of pairs right at the threshold that must meet though they need all of them.
+DEPTH, RECALL = 3, 0.9998
 # Texts in a bucket that is compared at once; larger buckets are split, or compared block by block.
 BLOCK = 128
 
@@ -50,7 +50,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(span_hashes(raw, first, last))
 
 
-def paths(found: np.ndarray, runs: int = RUNS, depth: int = DEPTH) -> np.ndarray:
+def runs_for(threshold: float, recall: float = RECALL) -> int:
+    """Runs after which this share of pairs with similarity ``threshold`` has met: one run joins them with chance ``threshold**DEPTH``."""
+    return 1 if threshold >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
+
+
+def paths(found: np.ndarray, runs: int, depth: int = DEPTH) -> np.ndarray:
     """For each run and each length up to ``depth``, a number that stands for the path so far."""
     odd = np.random.default_rng(11).integers(1, 1 << 63, runs * depth, np.uint64) * np.uint64(2) + np.uint64(1)
     least = np.full(runs * depth, np.iinfo(np.uint64).max)
@@ -64,7 +69,7 @@ def paths(found: np.ndarray, runs: int = RUNS, depth: int = DEPTH) -> np.ndarray
     return path.view(np.int64)
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, runs: int) -> DataFrame:
     """Shingles (as 32-bit hashes) and paths of each row's text; texts without words are left out."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +79,7 @@ def _described(docs: DataFrame) -> DataFrame:
                 for doc_id, copy_of, text in batch.iloc[start : start + 500].itertuples(index=False):
                     if len(found := shingles(text)):
                         short = np.unique((found >> np.uint64(32)).astype(np.uint32)).view(np.int32)
-                        rows.append((doc_id, copy_of, short, paths(found).ravel()))
+                        rows.append((doc_id, copy_of, short, paths(found, runs).ravel()))
                 yield pd.DataFrame(rows, columns=["doc_id", "copy_of", "shingles", "paths"])
 
     texts = docs.select("doc_id", _fingerprint().alias("copy_of"), "text")
@@ -86,13 +91,13 @@ def _fingerprint() -> Column:
     return F.unhex(F.md5(F.col("text").cast("binary")))
 
 
-def _leaves(different: DataFrame) -> DataFrame:
+def _leaves(different: DataFrame, runs: int) -> DataFrame:
     """``row``, ``run``, ``leaf`` and ``size``: the bucket where each text's path ends in each run.
 
     A path ends as soon as its bucket is small enough, or at the full depth.
     """
     steps = F.transform(
-        F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.struct(r.alias("run"), F.slice("paths", r * DEPTH + 1, DEPTH).alias("path"))
+        F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.struct(r.alias("run"), F.slice("paths", r * DEPTH + 1, DEPTH).alias("path"))
     )
     open_rows = different.select("row", F.inline(steps))
     done = None
@@ -148,11 +153,11 @@ def _compared(ids: np.ndarray, sets: list[np.ndarray], leaves: np.ndarray, run:
         root = lower
 
 
-def _links(described: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
+def _links(described: DataFrame, leaves: DataFrame, threshold: float, runs: int) -> DataFrame:
     """``row``, ``links`` and ``root`` for texts with a link, once for each bucket block that has one."""
     by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("leaf", "size"))))
     own = leaves.groupBy("row").agg(by_run.alias("m"))
-    all_runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(F.col("m")[r]["leaf"], F.lit(0).cast("long")))
+    all_runs = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("m")[r]["leaf"], F.lit(0).cast("long")))
     texts = described.select("row", "shingles").join(own, "row").withColumn("leaves", all_runs)
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("row"), blocks).cast("int")
@@ -230,11 +235,12 @@ def similar_text_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     or one without words is a class of its own; repeated rows give equal rows.
     """
     ship_to_workers(hashing, sys.modules[__name__])
-    described = stored(_described(docs), "text-shingles")
+    runs = runs_for(threshold)
+    described = stored(_described(docs, runs), "text-shingles")
     first = (F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
     copies = stored(described.groupBy("copy_of").agg(*first), "text-copies")
     different = described.select("row", "paths").join(copies.select("row"), "row", "left_semi")
-    links = stored(_links(described, _leaves(different), threshold), "text-links")
+    links = stored(_links(described, _leaves(different, runs), threshold, runs), "text-links")
     counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
     classes = smallest_linked(links).withColumnRenamed("id", "row")
     known = copies.join(counts, "row", "left").join(classes, "row", "left")

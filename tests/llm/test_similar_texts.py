@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from sparkledger.llm.similar_texts import one_of_each_class, similar_text_classes
+from sparkledger.llm.similar_texts import DEPTH, one_of_each_class, runs_for, similar_text_classes
 
 SCHEMA = "doc_id long, text string, row string, class_id int"
 
@@ -49,6 +49,12 @@ def test_classes_and_links_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {c for c, _ in _all_pairs(texts).values()}
 
 
+def test_runs_reach_the_recall_at_the_threshold():
+    for threshold in (0.5, 0.8, 0.95):
+        assert (1 - threshold**DEPTH) ** runs_for(threshold) < 0.001
+    assert runs_for(0.8) == 12
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c", "x", 0), (1, "a b c", "x", 0), (2, "other words here", "x", 0)]
     found = similar_text_classes(spark.createDataFrame(rows, SCHEMA)).collect()
