@@ -28,7 +28,16 @@ DAY_FIRST_DATE = r"(?<![\d./])\d{2}([./])\d{2}\1\d{4}(?![\d])"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{13,19})(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+# Country codes whose numbers have one length, by that length; a zero in brackets doesn't count.
+PHONE_LENGTHS = {10: "1|7|44|52|90|91", 9: "31|33|34|41|48|61|351", 8: "45|47|65"}
+FIXED_PHONE = "|".join(rf"\+(?:{codes})(?:[ .-]?\(0\))?(?:[ .-]?\(?\d\)?){{{n}}}(?!\d)" for n, codes in PHONE_LENGTHS.items())
+# A space ends any other number before an address, date or further phone number and, once nine digits are
+# there, before a year or card number or after a block of five digits or more.
+_OTHER_VALUE = r"\d{1,3}(?:\.\d{1,3}){3}(?!\d)|\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}|\d{3}-\d{2}-\d{4}|" + NATIONAL_PHONE
+_WHOLE_BEFORE = "(?<=" + r"\d[ .()-]{0,2}" * 9 + r")(?:(?:19|20)\d{2}(?!\d)|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|(?<=\d{5} )\d)"
+_GAP = rf"(?:[.-]| (?!{_OTHER_VALUE}|{_WHOLE_BEFORE}))?"
+PHONE = rf"{FIXED_PHONE}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:{_GAP}\d{{2,4}}){{2,4}}(?!\d)|(?<!\d){NATIONAL_PHONE}"
 VALUE = "|".join((EMAIL, SECRET, IBAN, ISO_DATE, DAY_FIRST_DATE, IPV4, SOCIAL, CARD, PHONE))
 
 # Dates from 1900-01-01 to 2099-12-31 are 73,049 days, which is 17 times 4,297.

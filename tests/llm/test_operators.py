@@ -126,6 +126,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (new[2], new[3], new[4]) == (None, "", "plain 12")
 
 
+def test_phone_numbers_end_before_the_next_value(spark):
+    # Made-up numbers and addresses.
+    phones = ["+1 (826) 555-4081", "+49 30 1234567", "+49 171 555 2011", "+33 1 23 45 67 89", "+44 (0)20 7946 0958"]
+    others = ["190.137.223.204", "2024", "2024-02-29", "4465 7583 8288 9437", "555-123-4567", "+1 (826) 555-4082"]
+    texts = [*phones, *others, *(f"{p} {o}" for p in phones for o in others)]
+    new = [r.text for r in sorted(pseudonyms.with_pseudonyms(_docs(spark, texts), "key").collect(), key=lambda r: r.doc_id)]
+    alone = dict(zip(texts, new))
+    assert all(alone[p] != p for p in phones) and alone["2024"] == "2024"
+    assert new[len(phones) + len(others) :] == [f"{alone[p]} {alone[o]}" for p in phones for o in others]
+
+
 def test_attention_gradients_and_windows():
     ids = np.random.default_rng(0).integers(0, attention_model.IDS, (2, attention_model.WINDOW))
     model = attention_model.AttentionModel.fresh(ids.ravel(), ids.ravel())
