@@ -2,15 +2,19 @@
 
 Token counts are added up for each combination of source, language and topic.
 Iterative proportional fitting then rakes these weights to one margin after
-the other until all three fit, and a document is kept with the probability
-its combination needs.  The draw is a hash of the document, so a repeated run
+the other until all three fit.  As no document can be kept more than once, they
+are fitted again as probabilities of at most 1, and a document is kept with
+the probability its combination needs.  The draw is a hash of the document, so a repeated run
 keeps the same ones.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sparkledger.llm.tables import stored
 
@@ -18,8 +22,9 @@ MARGINS = ("source", "lang", "topic")
 ROUNDS = 6
 # Shares are raised to this power and scaled back to 1: below 1, rare values gain and common ones lose.
 TEMPER = 0.7
-# Part of all tokens that a sample aims at.
-SAMPLE_SHARE = 0.5
+# Part of all tokens that a sample aims at, and how far a value's share may be from its target, relative to it.
+SAMPLE_SHARE, MAX_MISS = 0.5, 0.01
+FIT_ROUNDS = 2000
 # Word stems in English, German, French and Spanish that tell a text's topic.
 TOPIC_STEMS = {
     "law": ("licen", "copyright", "gesetz"),
@@ -88,14 +93,60 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
     return cells
 
 
+def bounded_fit(tokens: np.ndarray, ratio: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], size: float) -> tuple[np.ndarray, float]:
+    """Probabilities of at most 1 whose expected sample of ``size`` tokens fits the margins, and the largest relative miss.
+
+    ``margins`` has each cell's value as a number and the values' shares.
+    Every round scales the ratios of tokens to keep, cut at 1 for the sums
+    only, so that cells below 1 make up for those that are kept whole.
+    """
+    ratio, miss = ratio * size, np.inf
+    for _ in range(FIT_ROUNDS):
+        before = miss
+        for value, share in margins:
+            kept = np.bincount(value, np.minimum(ratio, 1) * tokens, len(share))
+            ratio = np.minimum(ratio * (share * size / np.maximum(kept, 1e-300))[value], 1e12)
+        kept = np.minimum(ratio, 1) * tokens
+        total = max(kept.sum(), 1e-300)
+        miss = max(np.abs(np.bincount(v, kept, len(s)) / total / np.maximum(s, 1e-300) - 1)[s > 0].max(initial=0) for v, s in margins)
+        if miss < MAX_MISS / 10 or abs(before - miss) < 1e-9:
+            break
+    return np.minimum(ratio, 1), miss
+
+
 def keep_probabilities(cells: DataFrame, sample_share: float = SAMPLE_SHARE) -> DataFrame:
-    """Add ``probability``: in proportion to weight per token, at most 1, and keeping about ``sample_share`` of all tokens."""
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    scales = [total * 2 ** (k / 4) for k in range(-16, 49)]
-    kept = cells.agg(*(F.sum(F.least(F.lit(1.0), ratio * s) * F.col("tokens")) for s in scales)).first()
-    scale = next((s for s, k in zip(scales, kept) if (k or 0.0) >= sample_share * total), scales[-1])
-    return cells.withColumn("probability", F.least(F.lit(1.0), ratio * scale))
+    """Add ``probability``, at most 1: the expected sample fits the target shares that :func:`rake` joined to ``cells``.
+
+    The sample has ``sample_share`` of all tokens, or as many as the targets
+    allow if a value has too few tokens for its share.  Targets that
+    contradict each other are met as nearly as a small sample can.  Cells are
+    combinations of categories, a bounded table, and are fitted in one place.
+    """
+    table = cells.toPandas()
+    tokens = table["tokens"].to_numpy(float)
+    ratio = np.where(tokens > 0, table["weight"] / np.where(tokens > 0, tokens, 1), 0.0)
+    margins = []
+    for name in (c.removesuffix("_share") for c in table.columns if c.endswith("_share")):
+        value, names = pd.factorize(table[name])
+        share = np.zeros(len(names))
+        share[value] = table[f"{name}_share"]
+        share[np.bincount(value, ratio * tokens, len(names)) <= 0] = 0
+        margins.append((value, share / max(share.sum(), 1e-300)))
+    most = sample_share * tokens.sum()
+    if most > 0 and ratio.any():
+        for value, share in margins:
+            own = np.bincount(value, tokens * (ratio > 0), len(share))
+            most = min(most, (own[share > 0] / share[share > 0]).min(initial=most))
+        allowed = max(MAX_MISS, 1.01 * bounded_fit(tokens, ratio, margins, most * 1e-3)[1])
+        low, high = 1e-3, 1.0
+        if bounded_fit(tokens, ratio, margins, most)[1] <= allowed:
+            low = high
+        while high - low > 0.01:
+            middle = (low + high) / 2
+            low, high = (middle, high) if bounded_fit(tokens, ratio, margins, most * middle)[1] <= allowed else (low, middle)
+        ratio = bounded_fit(tokens, ratio, margins, most * low)[0]
+    schema = StructType([*cells.schema.fields, StructField("probability", DoubleType())])
+    return cells.sparkSession.createDataFrame(table.assign(probability=ratio), schema)
 
 
 def sample_to_targets(

@@ -173,6 +173,12 @@ def test_raked_weights_fit_every_margin(spark):
     for margin, wanted in shares.items():
         for value, share in wanted.items():
             assert sum(r.weight for r in rows if r[margin] == value) == pytest.approx(share, abs=0.01)
+    # The expected sample fits too, though "b" and "de" have too few tokens for half of all to be kept.
+    kept = [(r, r.tokens * r.probability) for r in mixing.keep_probabilities(mixing.rake(cells, targets, rounds=20)).collect()]
+    assert all(r.probability <= 1 for r, _ in kept)
+    for margin, wanted in shares.items():
+        for value, share in wanted.items():
+            assert sum(n for r, n in kept if r[margin] == value) / sum(n for _, n in kept) == pytest.approx(share, rel=0.02)
     docs = _docs(spark, [EN, None, "", EN, DE])
     assert mixing.sample_to_targets(docs).columns == docs.columns
     assert mixing.sample_to_targets(docs.limit(0)).collect() == []
