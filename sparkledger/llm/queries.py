@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import benchmark_leaks, chats, language, licences, mixing, page_text, pseudonyms, quality, similar_texts, text_scores
+from sparkledger.llm import (
+    benchmark_leaks,
+    chats,
+    language,
+    licences,
+    mixing,
+    page_text,
+    pseudonyms,
+    quality,
+    resampling,
+    shards,
+    similar_texts,
+    text_scores,
+)
 
 # Changing the key changes every pseudonym; a production job passes its own secret.
 PSEUDONYM_KEY = "sparkledger"
@@ -70,3 +83,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline and model log probabilities of every document; a seventh of them is held out from learning."""
     return text_scores.score_texts(table(spark, folder, "documents"), language.held_out(F.col("doc_id"), 2, SCORE_FOLDS))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn by it."""
+    return resampling.importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place, all shards being of nearly the same size in bytes."""
+    placed = shards.shard_documents(table(spark, folder, "documents"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
