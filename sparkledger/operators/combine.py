@@ -16,7 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.operators.ingest import DEFAULT_OPTIONS, REJECT_REASONS, IngestOptions, ingest_rows
+from sparkledger.operators.ingest import (
+    DEFAULT_OPTIONS,
+    REJECT_REASONS,
+    IngestOptions,
+    accepted_headers,
+    row_rejects,
+    typed_by_header,
+    workbook_headers,
+)
 from sparkledger.schema import DEFAULT_COLUMNS, LedgerColumns
 from sparkledger.sources.workbooks import ISSUES, workbook_issues
 
@@ -26,20 +34,29 @@ REASONS = (*ISSUES, *REJECT_REASONS)
 
 @dataclass
 class Combined:
-    """The rejects, the mismatched headers and every workbook's complete rows, rejected ones included."""
+    """The rejects, the mismatched headers, and what the ledger is made from."""
 
-    complete: DataFrame
+    rows: DataFrame
+    headers: DataFrame
     rejects: DataFrame
     header_mismatches: DataFrame
+    columns: LedgerColumns
+    options: IngestOptions
 
     @property
     def ledger(self) -> DataFrame:
         """The ledger, with ``path``."""
         return self.ledger_without(self.rejects)
 
-    def ledger_without(self, rejects: DataFrame) -> DataFrame:
-        """The ledger, given a saved copy of the rejects so that they aren't worked out again."""
-        return self.complete.join(rejects.select("path"), "path", "left_anti")
+    def ledger_without(self, rejects: DataFrame, about: DataFrame | None = None) -> DataFrame:
+        """The ledger, given a saved copy of the rejects so that they aren't worked out again.
+
+        ``about`` may have further columns for each ``path``, which every ledger row gets.
+        """
+        headers = self.headers if about is None else self.headers.join(about, "path")
+        keep = [] if about is None else [c for c in about.columns if c != "path"]
+        found = typed_by_header(self.rows, accepted_headers(headers, rejects), self.columns, self.options, True, keep)
+        return found.select("path", *self.columns.names(), *self.options.extra_columns, *keep)
 
 
 def _header_names(cells_col: str = "cells"):
@@ -73,8 +90,8 @@ def combine_decoded(
     """Combine a :func:`sparkledger.sources.workbooks.decode_workbooks` result."""
     # An unreadable workbook may have given rows before its issue; the rejects hold its path.
     rows = decoded.filter(F.col("issue").isNull()).drop("issue")
-    ingested = ingest_rows(rows, columns, options, dedupe=False, drop_rejected=False)
-    candidates = [_ranked(workbook_issues(decoded)), _ranked(ingested.rejects.select("path", "reason", "sheet"))]
+    headers = workbook_headers(rows, columns)
+    candidates = [_ranked(workbook_issues(decoded)), _ranked(row_rejects(rows, headers).select("path", "reason", "sheet"))]
     rejects = (
         candidates[0].unionByName(candidates[1])
         .groupBy("path")
@@ -87,8 +104,7 @@ def combine_decoded(
             "path", F.lit("bad_header").alias("reason"), F.lit(None).cast("string").alias("sheet")
         )
         rejects = rejects.unionByName(extra)
-    complete = ingested.complete.select("path", *columns.names(), *options.extra_columns)
-    return Combined(complete, rejects, mismatches)
+    return Combined(rows, headers, rejects, mismatches, columns, options)
 
 
 def version_changes(rows: DataFrame, versions: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:

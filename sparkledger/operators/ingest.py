@@ -20,10 +20,11 @@ neither a date nor blank nor error) or ``bad_amount`` (a ``Jumlah`` cell that
 is text, boolean, date or duration, or that rounds to 100,000,000 or more in
 size).  An amount that does not fit is never dropped silently.
 
-Everything here is DataFrame code: one shuffle removes repeated rows, the
-per-workbook header is joined back by path (adaptive execution broadcasts it
-when it is measured small; otherwise a workbook's rows meet in one task), and the
-rejection status is a partial aggregate per path.
+Everything here is DataFrame code.  The small tables are saved as they are
+found: each workbook's header, the cells that reject a workbook, and the
+headers of accepted workbooks.  So the rows meet each of these in one plain
+join.  Spark broadcasts the small side if its known size allows, and
+otherwise splits the rows of a dominant workbook over several tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions import cells as conv
 from sparkledger.schema import DEFAULT_COLUMNS, LedgerColumns
+from sparkledger.sources.storage import save_table
 
 ROW_KEY = ("path", "sheet_pos", "sheet", "row_pos")
 
@@ -155,36 +157,59 @@ def complete_row(typed_names: Sequence[str]) -> Column:
     return present
 
 
-def _status_of(base: DataFrame, layout: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per workbook: the first reason that rejects it and where, or no row if it is fine.
+def workbook_headers(rows: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The saved :func:`header_layout` of every workbook, also of those without a header (``header_ok`` false)."""
+    first = rows.filter((F.col("sheet_pos") == 0) & (F.col("row_pos") == 0)).distinct()
+    every = rows.select("path").distinct().join(header_layout(first, columns), "path", "left")
+    return save_table(every.fillna(False, ["header_ok"]), "workbook-headers")
 
-    Only the few offending rows are aggregated by path; every workbook's
-    header verdict comes from the one-row-per-workbook layout.
+
+def row_rejects(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """``path``, ``reason``, ``sheet`` and ``row_pos`` of each workbook that its header or a cell rejects.
+
+    The offending cells are saved before they are brought together by
+    workbook.  Until then nothing keeps a workbook's rows in one task.
     """
+    joined = rows.filter(F.col("row_pos") > 0).join(headers.select("path", "pos_date", "pos_amount"), "path")
+    flagged = joined.select("path", "sheet", "sheet_pos", "row_pos", *[c.alias(k) for k, c in _row_flags().items()])
+    offending = save_table(flagged.filter(F.col("bad_date") | F.col("bad_amount")), "offending-cells")
 
-    def loc(flag: str) -> Column:
-        return F.min(F.when(F.col(flag), F.struct(F.col("sheet_pos"), F.col("row_pos"), F.col("sheet"))))
+    def first(flag: str) -> Column:
+        return F.min(F.when(F.col(flag), F.struct("sheet_pos", "row_pos", "sheet"))).alias(flag)
 
-    offending = (
-        flagged.filter(F.col("bad_date") | F.col("bad_amount"))
-        .groupBy("path")
-        .agg(loc("bad_date").alias("first_bad_date"), loc("bad_amount").alias("first_bad_amount"))
-    )
-    paths = base.select("path").distinct()
-    agg = paths.join(layout.select("path", "header_ok"), "path", "left").join(offending, "path", "left")
-    header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
+    status = headers.select("path", "header_ok").join(offending.groupBy("path").agg(first("bad_date"), first("bad_amount")), "path", "left")
     reason = (
-        F.when(~header_ok, F.lit("bad_header"))
-        .when(F.col("first_bad_date").isNotNull(), F.lit("bad_date"))
-        .when(F.col("first_bad_amount").isNotNull(), F.lit("bad_amount"))
+        F.when(~F.col("header_ok"), F.lit("bad_header"))
+        .when(F.col("bad_date").isNotNull(), F.lit("bad_date"))
+        .when(F.col("bad_amount").isNotNull(), F.lit("bad_amount"))
     )
-    where = F.when(header_ok, F.coalesce(F.col("first_bad_date"), F.col("first_bad_amount")))
-    return agg.select(
-        "path",
-        reason.alias("reason"),
-        where["sheet"].alias("sheet"),
-        where["row_pos"].alias("row_pos"),
-    ).filter(F.col("reason").isNotNull())
+    where = F.when(F.col("header_ok"), F.coalesce("bad_date", "bad_amount"))
+    found = status.select("path", reason.alias("reason"), where["sheet"].alias("sheet"), where["row_pos"].alias("row_pos"))
+    return found.filter(F.col("reason").isNotNull())
+
+
+def accepted_headers(headers: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The saved headers of all workbooks that ``rejects`` doesn't list."""
+    return save_table(headers.join(rejects.select("path"), "path", "left_anti"), "accepted-headers")
+
+
+def typed_by_header(
+    rows: DataFrame,
+    headers: DataFrame,
+    columns: LedgerColumns = DEFAULT_COLUMNS,
+    options: IngestOptions = DEFAULT_OPTIONS,
+    complete: bool = False,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Data rows of the workbooks in ``headers`` as ledger rows, only the complete ones if asked.
+
+    ``keep`` names further columns of ``headers`` to carry along.
+    """
+    typed = _typed_columns(columns, options)
+    names = ["path", *keep, "sheet", "sheet_pos", "row_pos", *typed]
+    joined = rows.filter(F.col("row_pos") > 0).join(headers, "path")
+    out = joined.select("path", *keep, "sheet", "sheet_pos", "row_pos", "cells", "width", *[c.alias(k) for k, c in typed.items()])
+    return (out.filter(complete_row(columns.names())) if complete else out).select(names)
 
 
 @dataclass
@@ -196,43 +221,17 @@ class Ingested:
     rejects: DataFrame
 
 
-def ingest_rows(
-    rows: DataFrame,
-    columns: LedgerColumns = DEFAULT_COLUMNS,
-    options: IngestOptions = DEFAULT_OPTIONS,
-    dedupe: bool = True,
-    drop_rejected: bool = True,
-) -> Ingested:
-    """Type decoded rows by their workbook's header and find rejected workbooks.
-
-    With ``drop_rejected`` false the typed rows still include rejected
-    workbooks, for callers that remove those together with rejects of their
-    own in a single anti-join.
+def ingest_rows(rows: DataFrame, columns: LedgerColumns = DEFAULT_COLUMNS, options: IngestOptions = DEFAULT_OPTIONS) -> Ingested:
+    """Type decoded rows by their workbook's header; rejected workbooks are listed and left out.
+
+    Copies of a row count once.  They can't change which workbooks are
+    rejected, so they are only removed on the way to the typed rows.
     """
-    base = distinct_rows(rows) if dedupe else rows
-    layout = header_layout(base, columns)
-    joined = base.join(layout, "path", "left")
-    typed_cols = _typed_columns(columns, options)
-    flags = _row_flags()
-    flagged = joined.filter(F.col("row_pos") > 0).select(
-        "path", "sheet", "sheet_pos", "row_pos", *[c.alias(k) for k, c in flags.items()]
-    )
-    rejects = _status_of(base, layout, flagged)
-    data = joined.filter(F.col("row_pos") > 0).select(
-        "path",
-        "sheet",
-        "sheet_pos",
-        "row_pos",
-        "cells",
-        "width",
-        *[c.alias(k) for k, c in typed_cols.items()],
-    )
-    accepted = data.join(rejects.select("path"), "path", "left_anti") if drop_rejected else data
-    ledger_cols = list(typed_cols)
-    typed = accepted.select("path", "sheet", "sheet_pos", "row_pos", *ledger_cols, "cells", "width")
-    complete = typed.filter(complete_row(columns.names()))
-    keep = ["path", "sheet", "sheet_pos", "row_pos", *ledger_cols]
-    return Ingested(typed.select(*keep), complete.select(*keep), rejects)
+    headers = workbook_headers(rows, columns)
+    rejects = row_rejects(rows, headers)
+    accepted = accepted_headers(headers, rejects)
+    typed, complete = (typed_by_header(distinct_rows(rows), accepted, columns, options, c) for c in (False, True))
+    return Ingested(typed, complete, rejects)
 
 
 def union_sheets(rows: DataFrame, sheets: Sequence[str], dedupe: bool = True) -> DataFrame:

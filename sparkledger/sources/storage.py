@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkledger.schema import DEFAULT_COLUMNS, LEDGER_SCHEMA, LedgerColumns
+from sparkledger.session import fresh_work_dir
+
+# Rows in one CSV file at most: a file whose values may hold line breaks is read by one task.
+CSV_FILE_ROWS = 1_000_000
 
 WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
@@ -56,6 +60,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(_check_mode(mode)).parquet(path)
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared work folder and read back.
+
+    Later jobs reuse the rows even if executors are lost, and Spark knows the
+    table's size when it plans joins with it.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def csv_ready(df: DataFrame, float32: bool = False, columns: LedgerColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Cast every column to the text the CSV file will hold.
 
@@ -88,11 +103,13 @@ def write_csv(
     mode: str = "errorifexists",
     float32: bool = False,
     columns: LedgerColumns = DEFAULT_COLUMNS,
+    file_rows: int = CSV_FILE_ROWS,
 ) -> None:
-    """Write ``df`` as a folder of CSV files, each with one header line."""
+    """Write ``df`` as a folder of CSV files of at most ``file_rows`` rows, each with one header line."""
     if float32:
         columns.require(df, "amount")
-    csv_ready(df, float32, columns).write.mode(_check_mode(mode)).options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = csv_ready(df, float32, columns).write.mode(_check_mode(mode)).options(**CSV_WRITE_OPTIONS)
+    writer.option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = LEDGER_SCHEMA) -> DataFrame:

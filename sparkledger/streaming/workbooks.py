@@ -53,7 +53,7 @@ def apply_versions(
     decoded.write.parquet(decoded_dir)
     decoded = spark.read.parquet(decoded_dir)
     combined = combine_decoded(decoded, options=options)
-    combined.ledger.join(times, "path").write.parquet(f"{out}/rows/{tag}")
+    combined.ledger_without(combined.rejects, about=times).write.parquet(f"{out}/rows/{tag}")
     versions = times.join(combined.rejects, "path", "left")
     versions.write.parquet(f"{out}/versions/{tag}")
     commit(spark, out, tag)
