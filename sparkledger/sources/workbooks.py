@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,10 @@ SHEET_LIST_SCHEMA = T.StructType(
 # Rows per Arrow batch a decoding task emits.
 BATCH_ROWS = 4096
 
+# Bits in one row of the set of newest versions, and in the whole set at most (32 MB).
+BITMAP_BITS = 32_768
+MAX_FILTER_BITS = 1 << 28
+
 # Bytes of workbook content one decoding task takes on.
 TASK_BYTES = 32 * 1024 * 1024
 
@@ -120,19 +124,52 @@ def spread_workbooks(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFram
     return files.repartition(decode_partitions(files, task_bytes), "path")
 
 
+def newest_version_bits(versions: DataFrame, bits: int) -> DataFrame:
+    """A set of the newest ``path`` and ``modificationTime`` pairs as ``bits`` hashed bits, in rows of :data:`BITMAP_BITS`.
+
+    Its size depends on ``bits`` alone.
+    """
+    newest = versions.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    place = newest.select(_bit_place(bits).alias("place"))
+    block = F.floor(F.col("place") / BITMAP_BITS).cast("int")
+    inside = F.call_function("bitmap_construct_agg", F.col("place") % BITMAP_BITS)
+    return place.groupBy(block.alias("_block")).agg(inside.alias("_bits"))
+
+
+def _bit_place(bits: int) -> Column:
+    return F.pmod(F.xxhash64("path", "modificationTime"), F.lit(bits))
+
+
+def without_old_versions(files: DataFrame, n_versions: int) -> DataFrame:
+    """``files`` without nearly all versions that a newer one replaces.
+
+    Every task has the newest versions as hashed bits, at most
+    :data:`MAX_FILTER_BITS` of them, so old contents are dropped where they are read.
+    A few old versions share a bit with a newest one and stay.
+    """
+    bits = min(MAX_FILTER_BITS, max(BITMAP_BITS, 1 << (32 * n_versions).bit_length()))
+    place = _bit_place(bits)
+    marked = files.withColumn("_block", F.floor(place / BITMAP_BITS).cast("int"))
+    found = marked.join(F.broadcast(newest_version_bits(files.select("path", "modificationTime"), bits)), "_block")
+    at = (place % BITMAP_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return found.filter(F.getbit(byte, at % 8) == 1).select(files.columns)
+
+
 def newest_versions(files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The newest version of every ``.xlsx`` path, with its content, spread for decoding.
 
-    The newest time per path is computed from metadata alone.  File contents
-    are shuffled once: contents and newest times are both hash-partitioned by
+    The newest time per path is computed from metadata alone.  Old versions
+    are dropped first, so that only contents worth decoding are shuffled, and
+    those once: contents and newest times are both hash-partitioned by
     path into enough tasks for the total size, and joined there with a
     shuffle-hash join (the small side hashed, the contents streamed, nothing
     sorted).  Decoding then runs on this partitioning.
     """
     xlsx_files = files.filter(F.col("path").endswith(WORKBOOK_SUFFIX))
-    parts = decode_partitions(xlsx_files, task_bytes)
+    parts, n_versions = decode_partitions(xlsx_files, task_bytes), xlsx_files.select("path").count()
     newest = xlsx_files.groupBy("path").agg(F.max("modificationTime").alias("_newest"))
-    contents = xlsx_files.repartition(parts, "path")
+    contents = without_old_versions(xlsx_files, n_versions).repartition(parts, "path")
     keys = newest.repartition(parts, "path").hint("shuffle_hash")
     return (
         contents.join(keys, "path")
@@ -207,7 +244,7 @@ def decode_workbooks(
     """Decode the requested sheets of every workbook in ``files`` (``path``, ``content``).
 
     ``sheet_pos`` is the sheet's place in ``sheets``; a sheet named twice is
-    decoded twice.  Workbook issues come as rows with ``issue`` set.
+    decoded once and its rows are placed twice.  Workbook issues come as rows with ``issue`` set.
     :func:`newest_versions` already spreads workbooks over tasks by size;
     for another listing pass ``spread=True`` (:func:`spread_workbooks`).
     ``sheet_rows`` stops reading each sheet after so many rows, for callers
@@ -215,7 +252,8 @@ def decode_workbooks(
     """
     if spread:
         files = spread_workbooks(files)
-    sheets = list(sheets)
+    places = {name: [k for k, s in enumerate(sheets) if s == name] for name in sheets}
+    sheets = list(places)
     ship_to_workers(xlsx, sys.modules[__name__])
     arrow_schema = pa.schema(
         [
@@ -246,7 +284,12 @@ def decode_workbooks(
         if pending:
             yield _to_batch(pending, arrow_schema)
 
-    return files.select("path", "content").mapInArrow(decode, DECODED_SCHEMA)
+    decoded = files.select("path", "content").mapInArrow(decode, DECODED_SCHEMA)
+    if all(at == [k] for k, at in enumerate(places.values())):
+        return decoded
+    every = F.create_map(*(x for name, at in places.items() for x in (F.lit(name), F.array(*map(F.lit, at)))))
+    placed = F.when(F.col("sheet_pos").isNotNull(), every[F.col("sheet")])
+    return decoded.withColumn("sheet_pos", F.explode_outer(placed)).select(DECODED_SCHEMA.names)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ its attempt, and readers use recorded attempts only.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,17 @@ def commit(spark: SparkSession, out: str, tag: str) -> None:
     record.coalesce(1).write.mode("append").parquet(f"{out}/{COMMITS}")
 
 
+def saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def committed(spark: SparkSession, out: str) -> DataFrame:
     """One saved attempt for each epoch; they hold the same rows if there are several."""
-    records = spark.read.schema("epoch long, attempt string").parquet(f"{out}/{COMMITS}")
+    records = saved(spark, f"{out}/{COMMITS}", "epoch long, attempt string")
     return records.groupBy("epoch").agg(F.max("attempt").alias("attempt"))

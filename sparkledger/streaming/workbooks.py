@@ -24,16 +24,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkledger.operators.combine import combine_decoded
 from sparkledger.operators.ingest import DEFAULT_OPTIONS, IngestOptions
-from sparkledger.schema import DEFAULT_COLUMNS, MONTH_SHEETS
+from sparkledger.schema import DEFAULT_COLUMNS, LEDGER_SCHEMA, MONTH_SHEETS
 from sparkledger.sources import workbooks as wb
-from sparkledger.streaming.commits import commit, committed
+from sparkledger.streaming.commits import commit, committed, saved
+
+_BATCH = "epoch long, attempt string"
+_LEDGER = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA)
+# What a batch saves, and a snapshot under the same names.
+TABLES = {
+    "versions": f"path string, modificationTime timestamp, reason string, sheet string, {_BATCH}",
+    "rows": f"path string, {_LEDGER}, modificationTime timestamp, {_BATCH}",
+}
 
 
 def apply_versions(
@@ -83,32 +90,20 @@ def _chosen(df: DataFrame, attempts: DataFrame) -> DataFrame:
     return df.join(attempts, ["epoch", "attempt"], "left_semi")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, DataFrame, DataFrame] | None:
     """The newest complete snapshot: its epoch, versions and rows."""
-    if not _exists(spark, f"{out}/snapshot-versions"):
-        return None
-    versions = spark.read.parquet(f"{out}/snapshot-versions")
     newest = committed(spark, f"{out}/snapshot-versions").agg(F.max(F.struct("epoch", "attempt"))).first()[0]
     if newest is None:
         return None
     pick = (F.col("epoch") == F.lit(newest["epoch"])) & (F.col("attempt") == F.lit(newest["attempt"]))
-    rows = spark.read.parquet(f"{out}/snapshot-rows").filter(pick)
-    return newest["epoch"], versions.filter(pick), rows
+    versions, rows = (saved(spark, f"{out}/snapshot-{part}", kind).filter(pick) for part, kind in TABLES.items())
+    return newest["epoch"], versions, rows
 
 
 def _applied(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """Every applied version verdict and ledger row since the newest snapshot (snapshot included)."""
     attempts = committed(spark, out)
-    versions = _chosen(spark.read.parquet(f"{out}/versions"), attempts)
-    rows = _chosen(spark.read.parquet(f"{out}/rows"), attempts)
+    versions, rows = (_chosen(saved(spark, f"{out}/{part}", kind), attempts) for part, kind in TABLES.items())
     snap = _newest_snapshot(spark, out)
     if snap is not None:
         epoch, snap_versions, snap_rows = snap
@@ -152,8 +147,6 @@ def snapshot(spark: SparkSession, out: str) -> int | None:
     on disk untouched.  Returns the epoch the snapshot covers,
     or None, having written nothing, if no version has been applied yet.
     """
-    if not _exists(spark, f"{out}/versions"):
-        return None
     versions, _ = _applied(spark, out)
     top = versions.agg(F.max("epoch")).first()[0]
     if top is None:

@@ -7,6 +7,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkledger.operators import reports
@@ -76,12 +77,34 @@ def test_workbook_contents_shuffle_once_without_sort(spark, data_dir):
         decoded.explain()
     text = out.getvalue()
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
-    # contents are read once and pass through a single exchange before decoding
+    # contents are read once and pass through a single exchange before decoding, below it the filter of old versions
     assert sum("content:binary" in line for line in text.splitlines() if "FileScan" in line) == 1
-    assert text.count("Exchange") <= 3
+    above, below = text[: text.index("content:binary")].split("REPARTITION_BY_NUM")
+    assert "Exchange" not in above.rsplit("\n", 1)[0] and "getbit" in below and "Exchange" not in below
     assert text.count("MapInArrow") == 1
 
 
+def test_old_versions_are_dropped_where_they_are_read(spark, data_dir):
+    files = wplans.load_files(spark, data_dir)
+    many = files.filter(files.path.endswith(".xlsx")).select("path", "modificationTime", "content")
+    older = many.withColumn("modificationTime", many.modificationTime - F.expr("interval 1 day"))
+    kept = wb.without_old_versions(many.union(older), 2 * many.count())
+    n_paths = many.select("path").distinct().count()
+    assert n_paths <= kept.count() < 1.1 * n_paths
+    newest = many.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    assert newest.join(kept, ["path", "modificationTime"], "left_anti").isEmpty()
+
+
+def test_a_repeated_sheet_is_decoded_once(spark, data_dir):
+    files = wb.newest_versions(wplans.load_files(spark, data_dir))
+    decoded = wb.decode_workbooks(files, ["Jun", "Jan", "Jun"])
+    text = plan_text(decoded)
+    assert text.count("MapInArrow (") == 1 and "Generate (" in text
+    counts = dict(decoded.filter("issue is null").groupBy("sheet_pos").count().collect())
+    once = dict(wb.decode_workbooks(files, ["Jun", "Jan"]).filter("issue is null").groupBy("sheet_pos").count().collect())
+    assert counts == {0: once[0], 1: once[1], 2: once[0]}
+
+
 def test_decoded_ingest_runs_without_python_and_hash_dedupes(spark, data_dir):
     result = ingest_rows(dplans.load(spark, data_dir))
     text = plan_text(result.complete)

@@ -5,13 +5,24 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from sparkledger.__main__ import main
 from sparkledger.plans import reports as plans
-from sparkledger.schema import LEDGER_SCHEMA
+from sparkledger.schema import LEDGER_SCHEMA, MONTH_SHEETS
 from sparkledger.sources.storage import write_parquet
 from sparkledger.sources.xlsx import ET, Workbook
 from sparkledger.streaming import reports, workbooks
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tests.test_workbooks import files_frame
+from tests.workbook_builder import workbook_bytes
+
+
+def one_transaction(text):
+    """A workbook made up for the test."""
+    sheets = {name: [list(LEDGER_SCHEMA.names)] for name in MONTH_SHEETS}
+    sheets["Jan"].append([("date", 45000), text, "Makan", "Bank", "MYR", 1.5])
+    return workbook_bytes(sheets)
 
 
 def _ledger(spark, accounts):
@@ -36,6 +47,25 @@ def test_snapshot_of_nothing_writes_nothing(spark, tmp_path):
     assert workbooks.snapshot(spark, str(tmp_path / "empty")) is None
 
 
+def test_nothing_applied_is_an_empty_ledger(spark, tmp_path):
+    assert workbooks.current_ledger(spark, str(tmp_path / "new")).collect() == []
+    assert workbooks.current_rejects(spark, str(tmp_path / "new")).collect() == []
+
+
+def test_snapshot_cut_short_is_ignored_and_written_again(spark, tmp_path, monkeypatch):
+    rows = ["first", "second"]
+    files = files_frame(spark, [(f"file:/b/{k}.xlsx", one_transaction(text)) for k, text in enumerate(rows)])
+    out = str(tmp_path / "out")
+    workbooks.apply_versions(files, out, 0)
+    with monkeypatch.context() as m:
+        m.setattr(workbooks, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            workbooks.snapshot(spark, out)
+    for _ in range(2):
+        assert sorted(r.Keterangan for r in workbooks.current_ledger(spark, out).collect()) == rows
+        assert workbooks.snapshot(spark, out) == 0
+
+
 def test_every_row_is_printed(spark, tmp_path, capsys):
     write_parquet(_ledger(spark, 1203), str(tmp_path / "ledger"))
     main(["summary", str(tmp_path / "ledger")])

@@ -92,3 +92,13 @@ def test_float32_csv_reads_back_nearest_float(spark):
     write_csv(df, out, float32=True)
     back = read_csv(spark, out, plans.FLOAT32_LEDGER_SCHEMA).collect()[0]
     assert back.Jumlah == 131072.015625
+
+
+def test_large_export_is_read_by_several_tasks(spark, tmp_path):
+    ledger = spark.range(2500).selectExpr(
+        "date'2024-01-01' as Tarikh", "concat('line\n', id) as Keterangan", "'x' as Kategori", "'Bank' as Akaun", "'MYR' as Wang", "cast(id as decimal(10,2)) as Jumlah"
+    )
+    write_csv(ledger.coalesce(1), str(tmp_path / "csv"), file_rows=1000)
+    back = read_csv(spark, str(tmp_path / "csv"))
+    assert len(back.inputFiles()) == 3 and back.rdd.getNumPartitions() == 3
+    assert sorted(back.collect()) == sorted(ledger.collect())
