@@ -22,7 +22,7 @@ stopped job resumes without losing or re-applying a version.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,20 @@ TABLES = {
 }
 
 
+def combined_versions(
+    batch: DataFrame, out: str, tag: str, sheets: Sequence[str] = MONTH_SHEETS, options: IngestOptions = DEFAULT_OPTIONS
+) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each path in ``batch`` with its verdict, and the ledger rows of accepted ones.
+
+    Decoded rows are kept under ``out``, so that no workbook is decoded twice.
+    """
+    newest = wb.newest_versions(batch.select("path", "modificationTime", "length", "content"))
+    times = newest.select("path", "modificationTime")
+    wb.decode_workbooks(newest, sheets).write.parquet(f"{out}/decoded/{tag}")
+    combined = combine_decoded(batch.sparkSession.read.schema(wb.DECODED_SCHEMA).parquet(f"{out}/decoded/{tag}"), options=options)
+    return times.join(combined.rejects, "path", "left"), combined.ledger_without(combined.rejects, about=times)
+
+
 def apply_versions(
     batch: DataFrame,
     out: str,
@@ -51,19 +65,21 @@ def apply_versions(
     options: IngestOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Decode and combine one batch of file versions and append the results under ``out``."""
-    spark = batch.sparkSession
     tag = f"epoch={epoch:012d}/attempt=a{uuid.uuid4().hex}"
-    newest = wb.newest_versions(batch.select("path", "modificationTime", "length", "content"))
-    decoded_dir = f"{out}/decoded/{tag}"
-    decoded = wb.decode_workbooks(newest, sheets)
-    times = newest.select("path", "modificationTime")
-    decoded.write.parquet(decoded_dir)
-    decoded = spark.read.parquet(decoded_dir)
-    combined = combine_decoded(decoded, options=options)
-    combined.ledger_without(combined.rejects, about=times).write.parquet(f"{out}/rows/{tag}")
-    versions = times.join(combined.rejects, "path", "left")
+    versions, rows = combined_versions(batch, out, tag, sheets, options)
+    rows.write.parquet(f"{out}/rows/{tag}")
     versions.write.parquet(f"{out}/versions/{tag}")
-    commit(spark, out, tag)
+    commit(batch.sparkSession, out, tag)
+
+
+def start_batches(
+    versions: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], available_now: bool = True
+) -> StreamingQuery:
+    """Start handing the file-version stream ``versions`` to ``apply``, batch by batch."""
+    xlsx_only = versions.filter(F.col("path").endswith(wb.WORKBOOK_SUFFIX))
+    columns = xlsx_only.select("path", "modificationTime", "length", "content")
+    writer = columns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_workbook_ingest(
@@ -75,15 +91,7 @@ def start_workbook_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start applying the file-version stream ``versions`` to the ledger under ``out``."""
-    xlsx_only = versions.filter(F.col("path").endswith(wb.WORKBOOK_SUFFIX))
-    writer = (
-        xlsx_only.select("path", "modificationTime", "length", "content")
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: apply_versions(batch, out, epoch, sheets, options))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(versions, checkpoint, lambda batch, epoch: apply_versions(batch, out, epoch, sheets, options), available_now)
 
 
 def _chosen(df: DataFrame, attempts: DataFrame) -> DataFrame:
