@@ -20,7 +20,7 @@ FORMS = ("<form><p>{short}</p><label>{short}</label></form>", '<div class="searc
 COMMENTS = ('<section id="comments"><h2>{short}</h2><div class="comment"><p>{long}</p></div><div class="comment"><p>{sentence}</p></div></section>', '<div class="comments"><ol><li><p>{long}</p></li><li><p>{long}</p></li></ol></div>', '<ul class="comment-list"><li>{long}</li><li>{sentence}</li></ul>', '<div class="discussion"><article class="comment"><p>{long}</p></article></div>')
 FOOTERS = ("<footer>&copy; {short} {sentence}</footer>", '<div id="footer"><p>&copy; {short}</p>{links}</div>', '<div class="footer">{links}</div>', "<footer><p>{long}</p></footer>", '<div class="copyright">{sentence}</div>')
 ARTICLES = ("<article>{main}</article>", "<main>{main}</main>", '<div class="content">{main}</div>', '<div id="main"><div class="post">{main}</div></div>', "<main><article>{main}</article></main>", '<div class="article-body">{main}</div>', "<div>{main}</div>", '<section class="story">{main}</section>', '<div class="entry"><div>{main}</div></div>', '<td>{main}</td>')
-MAIN = ("<p data-main>{long}</p>", "<p data-main>{long}</p>", "<p data-main>{long}</p>", "<p data-main>{sentence}</p>", "<h2 data-main>{short}</h2>", "<ul><li data-main>{sentence}</li><li data-main>{short}</li></ul>", "<blockquote data-main>{long}</blockquote>", "<blockquote><p data-main>{sentence}</p></blockquote>", "<p data-main>{short}.</p>", "<div data-main>{long}</div>", "<table><tr><td data-main>{short}</td><td data-main>{short}</td></tr></table>", '<p data-main>{sentence} <a href="/x">{short}</a> {sentence}</p>', "<pre data-main>{sentence}</pre>", "<figure><figcaption data-main>{sentence}</figcaption></figure>")
+MAIN = ("<p data-main>{long}</p>", "<p data-main>{long}</p>", "<p data-main>{long}</p>", "<p data-main>{sentence}</p>", "<h2 data-main>{short}</h2>", "<ul><li data-main>{sentence}</li><li data-main>{short}</li></ul>", "<blockquote data-main>{long}</blockquote>", "<blockquote><p data-main>{sentence}</p></blockquote>", "<p data-main>{short}.</p>", "<div data-main>{long}</div>", "<table><tr><td data-main>{short}</td><td data-main>{short}</td></tr></table>", '<p data-main>{sentence} <a href="/x">{short}</a> {sentence}</p>', "<p data-main><a href=\"/x\">{sentence}</a></p>", "<pre data-main>{sentence}</pre>", "<figure><figcaption data-main>{sentence}</figcaption></figure>")
 
 
 def _filled(rng: random.Random, form: str) -> str:

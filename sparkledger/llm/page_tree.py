@@ -7,11 +7,12 @@ import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
+# A tag also ends where the next one begins, so that a page of broken tags isn't searched to its end again and again.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<skip>script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</(?P=skip)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
-    r"|<[!?/][^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|(?=<))"
+    r"|<[!?/][^<>]*>"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
@@ -44,9 +45,10 @@ def parse(page: str | None) -> list[Node]:
     """The page's nodes in page order, the root first; inline markup is dropped and character references are decoded."""
     nodes = [Node("#root", -1, 0)]
     stack, run, in_link = [0], None, 0
+    last_close = (page or "").rfind(">")
     for m in TOKEN.finditer(page or ""):
         text, tag = m["text"], (m["tag"] or "").lower()
-        if text == "<" and m.end() < len(page) and page[m.end()].isalpha() and ">" not in page[m.end() :]:
+        if text == "<" and m.end() < len(page) and page[m.end()].isalpha() and m.end() > last_close:
             break  # a tag that the page's end cuts off
         if text is not None or tag == "br":
             if run is None:
