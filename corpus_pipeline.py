@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm import benchmark_leaks, language, mixing, pseudonyms, similar_texts
-from sparkledger.llm.queries import PSEUDONYM_KEY, table
+from sparkledger.llm.queries import pseudonym_key, table
 from sparkledger.llm.tables import stored, unused_name
 
 
@@ -34,7 +34,7 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def no_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal values by pseudonyms."""
-    return pseudonyms.with_pseudonyms(docs, PSEUDONYM_KEY)
+    return pseudonyms.with_pseudonyms(docs, pseudonym_key(spark))
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,17 +116,11 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _laid_out(like: Column, digits: Column) -> Column:
-    """``digits`` written with the separators of ``like``."""
-    return F.array_join(
-        F.transform(
-            F.split(like, ""),
-            lambda c, i: F.when(
-                c.between("0", "9"), F.substr(digits, F.length(_digits(F.substr(like, F.lit(1), i + 1))), F.lit(1))
-            ).otherwise(c),
-        ),
-        "",
-    )
+def _laid_out(like: Column, signs: Column, separator: str = "[^0-9]") -> Column:
+    """``signs`` written with the separators of ``like``."""
+    upto = lambda i: F.length(F.regexp_replace(F.substr(like, F.lit(1), i + 1), separator, ""))
+    one = lambda c, i: F.when(c.rlike(separator), c).otherwise(F.substr(signs, upto(i), F.lit(1)))
+    return F.array_join(F.transform(F.split(like, ""), one), "")
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -165,7 +159,7 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _iban(value: Column, key: str) -> Column:
-    """Country and letters kept, digits permuted, the two check digits worked out anew; written without spaces."""
+    """Country and letters kept, digits permuted, the two check digits worked out anew."""
     plain = F.replace(value, F.lit(" "), F.lit(""))
     country, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5), F.length(plain))
     zero_check = F.concat(country, F.lit("00"), permute_text(account, key))
@@ -177,7 +171,7 @@ def _iban(value: Column, key: str) -> Column:
             F.substr(z, F.lit(5), F.length(z)),
         ),
     )[0]
-    return F.when(_iban_remainder(plain) == 1, whole).otherwise(value)
+    return F.when(_iban_remainder(plain) == 1, _laid_out(value, whole, " ")).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -225,6 +219,11 @@ def _tail(value: Column, pattern: str, new) -> Column:
     return F.concat(F.substr(value, F.lit(1), F.length(value) - F.length(tail)), new(tail))
 
 
+def _secret(value: Column, key: str) -> Column:
+    """A hexadecimal secret stays one; in any other, letters become any letters of their case."""
+    return F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), permute_text(value, key, letters=6)).otherwise(permute_text(value, key))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that :data:`VALUE` found, or the value itself if it isn't valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -243,7 +242,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(IBAN), _iban(value, key))
         .when(whole(PHONE), _phone(value, key))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substr(value, F.lit(5), F.length(value)), key)))
-        .otherwise(_tail(value, "[A-Za-z0-9_+/-]{16,}", lambda secret: permute_text(secret, key, letters=6)))
+        .otherwise(_tail(value, "[A-Za-z0-9_+/-]{16,}", lambda secret: _secret(secret, key)))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from sparkledger.llm import (
     text_scores,
 )
 
-# Changing the key changes every pseudonym; a production job passes its own secret.
-PSEUDONYM_KEY = "sparkledger"
+# Session setting with the secret that pseudonyms depend on: with the same one, jobs give equal values equal pseudonyms.
+PSEUDONYM_KEY = "spark.sparkledger.pseudonymKey"
 LANGUAGE_FOLDS, SCORE_FOLDS = 5, 7
 
 
@@ -29,6 +31,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret for pseudonyms; without one, a random secret that this session keeps."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
+
+
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_main_text(table(spark, folder, "pages"))
@@ -59,7 +68,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal values replaced, and how many there were."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.with_pseudonyms(docs, PSEUDONYM_KEY, count_as="n_replaced")
+    return pseudonyms.with_pseudonyms(docs, pseudonym_key(spark), count_as="n_replaced")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+import textwrap
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkledger.llm import attention_model, benchmark_leaks, chats, language, licences, mixing, page_text, pseudonyms, quality
 from sparkledger.llm.labelled_pages import labelled_pages
+from sparkledger.llm.page_tree import parse
 
 DOCS = "doc_id long, text string, lang string, source string, found string, weight int"
 EN = "the council opened a new bridge over the river on friday and many people came to see it with their children"
@@ -31,6 +35,16 @@ def test_main_text_of_unseen_layouts():
     assert page_text.main_texts(model, [page, None, "", "<p"]) == ["A & B\nOne two. Three four, five six seven.", "", "", ""]
 
 
+def test_linked_paragraphs_stay_and_broken_tags_end():
+    model = page_text.train(labelled_pages())
+    page = "<body><nav><a href='/'>Home</a></nav><article><p>The council opened a new bridge. Many came.</p><p><a href='/r'>Read the full report on the council site</a></p></article></body>"
+    assert page_text.main_texts(model, [page]) == ["The council opened a new bridge. Many came.\nRead the full report on the council site"]
+    begin = time.process_time()
+    for broken in ('<a ">" ', "<a ", "</ ", "x<y "):
+        parse(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - begin < 30
+
+
 def test_only_maximal_conversations_stay(spark):
     rows = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "bot", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (4, 0, None, None)]
     table = spark.createDataFrame([*rows, rows[1]], "conv_id long, turn int, role string, text string")
@@ -96,6 +110,20 @@ def test_licences_differ_by_their_telling_words(spark):
     assert not found[3][1] and 4 not in found
 
 
+@pytest.mark.parametrize("width", [60, 80])
+def test_licence_texts_over_several_lines(spark, width):
+    full = {name: textwrap.fill(licences.WORDINGS[name].split("\n")[-1], width) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0")}
+    texts = [f"Words before it.\n{text}\nWords after it." for text in full.values()]
+    found = licences.find_licences(_docs(spark, texts)).collect()
+    assert [(r.doc_id, r.line, r.statement, r.license, r.confirmed) for r in found] == [(k, 1, t, n, True) for k, (n, t) in enumerate(full.items())]
+
+
+def test_other_licences_are_not_taken_for_known_ones(spark):
+    texts = ["Licensed under the GNU Affero General Public License, version 3.", "MIT License", "Licensed under the Eclipse Public License, version 2.0.", "GNU Free Documentation License, version 1.3", ""]
+    found = {r.doc_id: (r.license, r.confirmed) for r in licences.find_licences(_docs(spark, texts)).collect()}
+    assert found[0] == ("AGPL-3.0", True) and found[1] == ("MIT", True) and not found[2][1] and not found[3][1] and len(found) == 4
+
+
 def test_quality_measures_equal_brute_force(spark):
     phrase = "one two three four five six seven eight nine"
     texts = [None, "", " \n ", f"{phrase} x {phrase}", f"{EN}\n{EN}\n\n{EN} $$", "a " * 30, EN, "##" * 5, "\x0ba\x0c b c"]
@@ -126,6 +154,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (new[2], new[3], new[4]) == (None, "", "plain 12")
 
 
+def test_no_part_of_a_secret_stays(spark):
+    # Made-up secrets and a made-up bank account number with spaces.
+    secrets = ["hunterszzqqppmmkk", "Zx9_qwertzuiop/ASDFG", "f0ddae3b09ae356cbefecdd3232fa548", "ABCDEF0123456789ABCD"]
+    texts = [f"password={s}" for s in secrets] + ["to DE89 3704 0044 0532 0130 00 now", "to DE89370400440532013000 now"]
+    new = [r.text for r in sorted(pseudonyms.with_pseudonyms(_docs(spark, texts), "key").collect(), key=lambda r: r.doc_id)]
+    for old, text in zip(secrets, new):
+        found = text.removeprefix("password=")
+        assert len(found) == len(old) and not any(found[i : i + 4] == old[i : i + 4] for i in range(len(old) - 3))
+    assert re.fullmatch("[0-9a-f]{32}", new[2].removeprefix("password="))
+    assert re.fullmatch(r"to DE\d\d( \d{4}){4} \d\d now", new[4]) and new[4].replace(" ", "") == new[5].replace(" ", "") != texts[5].replace(" ", "")
+
+
+def test_small_ranges_are_permuted_without_collisions(spark):
+    new = spark.range(17 * 29).select(pseudonyms.permute_number(F.col("id"), (17, 29), "key").alias("n")).collect()
+    assert sorted(r.n for r in new) == list(range(17 * 29))
+
+
 def test_phone_numbers_end_before_the_next_value(spark):
     # Made-up numbers and addresses.
     phones = ["+1 (826) 555-4081", "+49 30 1234567", "+49 171 555 2011", "+33 1 23 45 67 89", "+44 (0)20 7946 0958"]
