@@ -7,6 +7,7 @@ prediction at the square root of the number of ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ GROUP = 32
 IDS = GROUP * GROUP
 # Ids with a meaning of their own: the text's end, and any subword too rare for an id.
 END, RARE, START = 0, 1, IDS
-WIDTH, WINDOW, STEP = 32, 48, 32
+WIDTH, WINDOW, STEP = 32, 40, 32
 # How many sightings of an id the shares over all ids weigh as much as.
 PAIR_WEIGHT = 20
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -26,6 +27,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def _log_sum(x: np.ndarray) -> np.ndarray:
+    """Of the exponentials in each row; the model's logits are too small to overflow."""
+    return np.log(np.exp(np.minimum(x, 80)).sum(axis=-1))
+
+
 @dataclass
 class AttentionModel:
     """Weights by name: embeddings ``e``, positions ``p``, attention ``q k v o``, groups ``c`` and members ``u`` with biases.
@@ -39,9 +45,9 @@ class AttentionModel:
     members: np.ndarray
 
     @staticmethod
-    def fresh(ids: np.ndarray, before: np.ndarray, seed: int = 1) -> AttentionModel:
-        single = np.bincount(ids, minlength=IDS) + 0.5
-        pairs = np.bincount(before * IDS + ids, minlength=(IDS + 1) * IDS).reshape(IDS + 1, IDS)
+    def fresh(pairs: np.ndarray, seed: int = 1) -> AttentionModel:
+        """An untrained model over the counts of each id (columns) after each other one (rows)."""
+        single = pairs.sum(axis=0) + 0.5
         shares = (pairs + PAIR_WEIGHT * single / single.sum()).reshape(IDS + 1, GROUP, GROUP)
         by_group = shares.sum(axis=2)
         groups = np.log(by_group / by_group.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -62,18 +68,41 @@ class AttentionModel:
         z = a @ v
         return x, q, k, v, a, z, x + z @ w["o"]
 
-    def log_probabilities(self, before: np.ndarray, ids: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-        """Natural log probability of each of ``ids``, given windows of the ids ``before`` them; 0 where not ``wanted``."""
-        wanted = np.ones(ids.shape, bool) if wanted is None else wanted
-        h = self._attend(before)[-1][wanted]
-        last, (group, member) = before[wanted], np.divmod(ids[wanted], GROUP)
-        found = _log_softmax(h @ self.w["c"] + self.w["cb"] + self.groups[last])[np.arange(len(h)), group]
-        for g in np.unique(group):
-            at = np.flatnonzero(group == g)
-            found[at] += _log_softmax(h[at] @ self.w["u"][g] + self.w["ub"][g] + self.members[last[at], g])[np.arange(len(at)), member[at]]
-        result = np.zeros(ids.shape, found.dtype)
-        result[wanted] = found
-        return result
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from windows of ids, with those before them, to the natural log probability of each window's last ``STEP`` ids.
+
+        Products of weights with embeddings are worked out once, so a position
+        costs lookups, its attention and one softmax each for group and member.
+        """
+        w, skip = self.w, WINDOW - STEP
+        to_key, to_value = w["q"] @ w["k"].T / np.float32(WIDTH**0.5), w["v"] @ w["o"]
+        asks, asks_at = w["e"] @ to_key, w["p"] @ to_key
+        gives, gives_at = w["e"] @ to_value, w["p"] @ to_value
+        seen = np.exp(_MASK[skip:])
+
+        def score(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+            last, (group, member) = before[:, skip:].ravel(), np.divmod(ids[:, skip:].ravel(), GROUP)
+            x = w["e"][before] + w["p"]
+            a = (asks[last].reshape(-1, STEP, WIDTH) + asks_at[skip:]) @ x.transpose(0, 2, 1)
+            np.exp(np.minimum(a, 60, out=a), out=a)
+            a *= seen
+            z = a @ (gives[before] + gives_at)
+            z /= a.sum(axis=-1, keepdims=True)
+            h = (x[:, skip:] + z).reshape(-1, WIDTH)
+            at = np.arange(len(h))
+            logits = h @ w["c"] + w["cb"] + self.groups[last]
+            found = logits[at, group] - _log_sum(logits)
+            order = np.argsort(group.astype(np.int8), kind="stable")
+            ends = np.cumsum(np.bincount(group, minlength=GROUP))
+            logits = self.members[last[order], group[order]]
+            h = h[order]
+            for g, (start, end) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
+                if end > start:
+                    logits[start:end] += h[start:end] @ w["u"][g] + w["ub"][g]
+            found[order] += logits[at, member[order]] - _log_sum(logits)
+            return found.reshape(-1, STEP)
+
+        return score
 
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
@@ -106,34 +135,37 @@ class AttentionModel:
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over sequences laid end to end.
 
-    Returns each window's positions, which of them it scores, and its
-    sequence.  Every position is scored by one window, with at least
-    ``WINDOW - STEP`` earlier ones in view unless the sequence has fewer.
+    Returns each window's positions, which of its last ``STEP`` ones are in
+    the sequence, and its sequence.  Those score a position each, once, with
+    ``WINDOW - STEP`` earlier ones in view.  Before a sequence's start its
+    first position is repeated, which has the id ``START`` before it.
     """
-    n = np.maximum(-(-(lengths - (WINDOW - STEP)) // STEP), 1)
+    n = -(-lengths // STEP)
     owner = np.repeat(np.arange(len(lengths)), n)
-    start = (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * STEP
+    start = (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * STEP - (WINDOW - STEP)
     inside = start[:, None] + np.arange(WINDOW)
-    scored = (inside < lengths[owner][:, None]) & ((start[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STEP))
     first = (np.cumsum(lengths) - lengths)[owner][:, None]
-    return first + np.minimum(inside, lengths[owner][:, None] - 1), scored, owner
+    own = lengths[owner][:, None]
+    return first + np.clip(inside, 0, own - 1), inside[:, WINDOW - STEP :] < own, owner
 
 
 def preceding(sequences: list[np.ndarray]) -> np.ndarray:
     """The id before each id, ``START`` before the first of a sequence."""
-    return np.concatenate([np.concatenate([[START], s[:-1]]) for s in sequences])
+    ids = np.concatenate([[START], *sequences])[:-1]
+    ids[np.cumsum([0, *map(len, sequences[:-1])])] = START
+    return ids
 
 
-def train(sequences: list[np.ndarray], steps: int = 700, batch: int = 64, rate: float = 4e-3) -> AttentionModel:
-    """Fit a model to id sequences by the Adam method, the same for the same sequences."""
-    if not sequences:
-        return AttentionModel.fresh(np.zeros(0, np.int64), np.zeros(0, np.int64))
-    ids, before = np.concatenate(sequences), preceding(sequences)
-    model, rng = AttentionModel.fresh(ids, before), np.random.default_rng(4)
-    at = windows(np.array([len(s) for s in sequences]))[0]
+def pair_counts(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return np.bincount(before * IDS + ids, minlength=(IDS + 1) * IDS)
+
+
+def train(model: AttentionModel, before: np.ndarray, ids: np.ndarray, steps: int = 700, batch: int = 64, rate: float = 4e-3) -> AttentionModel:
+    """Continue training on windows by the Adam method; the same windows give the same model."""
+    model, rng = AttentionModel({k: v.copy() for k, v in model.w.items()}, model.groups, model.members), np.random.default_rng(4)
     mean, square = ({k: np.zeros_like(v) for k, v in model.w.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        chosen = at[rng.integers(0, len(at), batch)]
+    for step in range(1, steps + 1 if len(ids) else 1):
+        chosen = rng.integers(0, len(ids), batch)
         for k, g in model.gradients(before[chosen], ids[chosen]).items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
@@ -142,13 +174,13 @@ def train(sequences: list[np.ndarray], steps: int = 700, batch: int = 64, rate:
     return model
 
 
-def sequence_scores(model: AttentionModel, sequences: list[np.ndarray], batch: int = 128) -> np.ndarray:
-    """Natural log probability of each whole sequence."""
+def sequence_scores(score: Callable[[np.ndarray, np.ndarray], np.ndarray], sequences: list[np.ndarray], batch: int = 256) -> np.ndarray:
+    """Natural log probability of each whole sequence by a model's :meth:`AttentionModel.scorer`."""
     ids, before = np.concatenate(sequences), preceding(sequences)
     at, scored, owner = windows(np.array([len(s) for s in sequences]))
     total = np.zeros(len(sequences))
     for start in range(0, len(at), batch):
         part = slice(start, start + batch)
-        found = model.log_probabilities(before[at[part]], ids[at[part]], scored[part])
+        found = np.where(scored[part], score(before[at[part]], ids[at[part]]), 0)
         total += np.bincount(owner[part], found.sum(axis=1, dtype=np.float64), len(total))
     return total

@@ -182,21 +182,34 @@ def test_phone_numbers_end_before_the_next_value(spark):
     assert new[len(phones) + len(others) :] == [f"{alone[p]} {alone[o]}" for p in phones for o in others]
 
 
+def _plain_scores(model, before, ids):
+    """Log probabilities by the definition: the group by attention and the id before, then the member within it."""
+    h, (group, member) = model._attend(before)[-1], np.divmod(ids, attention_model.GROUP)
+    chosen = lambda logits, at: np.take_along_axis(logits - np.log(np.exp(logits).sum(-1, keepdims=True)), at[..., None], -1)[..., 0]
+    groups = h @ model.w["c"] + model.w["cb"] + model.groups[before]
+    members = np.einsum("bpw,bpwk->bpk", h, model.w["u"][group]) + model.w["ub"][group] + model.members[before, group]
+    return chosen(groups, group) + chosen(members, member)
+
+
 def test_attention_gradients_and_windows():
     ids = np.random.default_rng(0).integers(0, attention_model.IDS, (2, attention_model.WINDOW))
-    model = attention_model.AttentionModel.fresh(ids.ravel(), ids.ravel())
+    pairs = attention_model.pair_counts(ids.ravel(), ids.ravel()).reshape(-1, attention_model.IDS)
+    model = attention_model.AttentionModel.fresh(pairs)
+    last = slice(attention_model.WINDOW - attention_model.STEP, None)
+    score = lambda: _plain_scores(model, ids, ids[:, ::-1])
+    assert np.allclose(score()[:, last], model.scorer()(ids, ids[:, ::-1]), atol=1e-4)
     model.w = {k: v.astype(np.float64) for k, v in model.w.items()}
     for name, g in model.gradients(ids, ids[:, ::-1]).items():
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         loss = []
         for step in (1e-5, -2e-5):
             model.w[name][at] += step
-            loss.append(-model.log_probabilities(ids, ids[:, ::-1]).mean())
+            loss.append(-score().mean())
         model.w[name][at] += 1e-5
         assert g[at] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-3)
     lengths = np.array([1, 48, 49, 200])
     where, scored, _ = attention_model.windows(lengths)
-    assert sorted(where[scored]) == list(range(lengths.sum()))
+    assert sorted(where[:, last][scored]) == list(range(lengths.sum()))
 
 
 def test_languages_and_odd_texts(spark):
