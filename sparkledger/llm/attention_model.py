@@ -29,7 +29,8 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 def _log_sum(x: np.ndarray) -> np.ndarray:
     """Of the exponentials in each row; the model's logits are too small to overflow."""
-    return np.log(np.exp(np.minimum(x, 80)).sum(axis=-1))
+    e = np.minimum(x, 80)
+    return np.log(np.exp(e, out=e) @ np.ones(x.shape[-1], np.float32))
 
 
 @dataclass
@@ -79,26 +80,34 @@ class AttentionModel:
         asks, asks_at = w["e"] @ to_key, w["p"] @ to_key
         gives, gives_at = w["e"] @ to_value, w["p"] @ to_value
         seen = np.exp(_MASK[skip:])
+        group_base, member_base = self.groups + w["cb"], (self.members + w["ub"]).reshape(-1, GROUP)
 
         def score(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
             last, (group, member) = before[:, skip:].ravel(), np.divmod(ids[:, skip:].ravel(), GROUP)
-            x = w["e"][before] + w["p"]
-            a = (asks[last].reshape(-1, STEP, WIDTH) + asks_at[skip:]) @ x.transpose(0, 2, 1)
+            x = w["e"].take(before, axis=0)
+            x += w["p"]
+            a = asks.take(last, axis=0).reshape(-1, STEP, WIDTH)
+            a += asks_at[skip:]
+            a = a @ x.transpose(0, 2, 1)
             np.exp(np.minimum(a, 60, out=a), out=a)
             a *= seen
-            z = a @ (gives[before] + gives_at)
-            z /= a.sum(axis=-1, keepdims=True)
-            h = (x[:, skip:] + z).reshape(-1, WIDTH)
+            given = gives.take(before, axis=0)
+            given += gives_at
+            h = a @ given
+            h /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, STEP, 1)
+            h += x[:, skip:]
+            h = h.reshape(-1, WIDTH)
             at = np.arange(len(h))
-            logits = h @ w["c"] + w["cb"] + self.groups[last]
+            logits = h @ w["c"]
+            logits += group_base.take(last, axis=0)
             found = logits[at, group] - _log_sum(logits)
             order = np.argsort(group.astype(np.int8), kind="stable")
             ends = np.cumsum(np.bincount(group, minlength=GROUP))
-            logits = self.members[last[order], group[order]]
-            h = h[order]
+            logits = member_base.take(last[order] * GROUP + group[order], axis=0)
+            h = h.take(order, axis=0)
             for g, (start, end) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
                 if end > start:
-                    logits[start:end] += h[start:end] @ w["u"][g] + w["ub"][g]
+                    logits[start:end] += h[start:end] @ w["u"][g]
             found[order] += logits[at, member[order]] - _log_sum(logits)
             return found.reshape(-1, STEP)
 
