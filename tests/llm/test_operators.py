@@ -67,13 +67,48 @@ def test_exact_and_reworded_items_are_found(spark):
     assert benchmark_leaks.find_leaks(docs.limit(0), benchmark).collect() == []
 
 
-def test_short_items_are_found_inside_longer_texts(spark):
+def test_items_of_every_length_are_found_inside_longer_texts(spark):
     filler = lambda n: " ".join(f"filler{(n * 31 + k * k) % 97}" for k in range(120))
-    items = {n: " ".join(f"short{n}x{k}" for k in range(n)) for n in (3, 6, 8, 10, 11, 12)}
-    changed = items[6].replace("short6x5", "other")
-    docs = _docs(spark, [f"{filler(n)} {items[n]} {filler(n + 1)}" if n in items else f"{filler(n)} {changed} {filler(n)}" for n in range(13)])
+    items = {n: " ".join(f"short{n}x{k}" for k in range(n)) for n in range(1, 13)}
+    changed = {n: items[n].replace(f"short{n}x{n // 2}", "other") for n in items}
+    texts = {n: f"{filler(n)} {t} {filler(n + 1)}" for n, t in items.items()} | {20 + n: f"{filler(n)} {t} {filler(n)}" for n, t in changed.items()}
+    docs = _docs(spark, [texts.get(n, filler(n)) for n in range(40)])
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(n, n) for n in items}
+    # With a word replaced, too little is left of items of up to three words.
+    expected = {(n, n) for n in items} | {(20 + n, n) for n in items if n > 3}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == expected
+    kept = {r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()}
+    assert kept == set(range(40)) - {d for d, n in expected if n > 2}
+
+
+def test_common_words_of_an_item_alone_are_no_leak(spark):
+    texts = [f"{what} is the {k} day of what is the year" for k, what in enumerate(["what", "this", "that"] * 10)]
+    docs = _docs(spark, [*texts, "tell me what is the capital"])
+    benchmark = spark.createDataFrame([(1, "What is the capital?")], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_leaks.find_leaks(docs, benchmark).collect()] == [30]
+
+
+def test_large_benchmarks_are_searched_for_in_blocks(spark, monkeypatch):
+    items = [" ".join(f"item{i}word{k}" for k in range(20)) for i in range(6)]
+    docs = _docs(spark, [f"some words before {t} and after" for t in items] + [None, "", "unrelated"])
+    benchmark = spark.createDataFrame([*enumerate(items), (None, "x"), (9, None)], "item_id long, text string")
+    monkeypatch.setattr(benchmark_leaks, "ITEM_CHARS", 300)
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(6)]
+
+
+def test_latent_search_alone_reaches_reworded_items(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"word{k}" for k in range(4000)])
+    say = lambda n: vocabulary[np.minimum(rng.zipf(1.3, n), 4000) - 1].tolist()
+    items = [say(30) for _ in range(60)]
+    reworded = [[w if rng.random() > 0.15 else say(1)[0] for w in item] for item in items]
+    docs = _docs(spark, [" ".join([*say(80), *item, *say(70)]) for item in reworded])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: r.latent for r in benchmark_leaks.find_leaks(docs, benchmark).collect() if r.doc_id == r.item_id}
+    common = [benchmark_leaks.common_words(*(benchmark_leaks.word_hashes(" ".join(t)) for t in pair)) for pair in zip(items, reworded)]
+    leaks = [i for i, n in enumerate(common) if n >= benchmark_leaks.SAME_WORDING * 30]
+    assert set(leaks) <= set(found)
+    assert np.mean([found[i] for i in leaks]) >= 0.9
 
 
 def test_items_with_many_inserted_or_replaced_words_are_found(spark):
