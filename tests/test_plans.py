@@ -49,6 +49,12 @@ def test_all_grains_scan_once(spark, data_dir):
     assert text.count("Scan parquet  (") == 1
 
 
+def test_all_grains_move_daily_totals_before_summing_them(spark, data_dir):
+    text = plan_text(reports.net_all_grains(plans.load(spark, data_dir)))
+    above = text[: text.index("Generate (")]
+    assert above.rindex("Exchange (") > above.rindex("HashAggregate (")
+
+
 def test_schema_from_header():
     schema = schema_from_header(["Tarikh", "Keterangan", "Jumlah", "tarikh", "Nota"])
     assert [f.dataType for f in schema.fields] == [
