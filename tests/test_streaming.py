@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from sparkledger.operators import reports
@@ -11,6 +13,7 @@ from sparkledger.session import fresh_work_dir
 from sparkledger.sources import workbooks as wb
 from sparkledger.streaming import reports as sreports
 from sparkledger.streaming import workbooks as sworkbooks
+from sparkledger.streaming.commits import commit
 from tests.workbook_builder import workbook_bytes
 
 D = Decimal
@@ -71,6 +74,20 @@ def test_streaming_reports_survive_restart(spark):
     )
 
 
+def test_current_report_keeps_the_newest_values_without_a_sort(spark):
+    out = fresh_work_dir(spark, "report-epochs")
+    for epoch, rows in enumerate([[("a", D("1.00")), ("b", D("2.00"))], [("a", None)]]):
+        tag = f"epoch={epoch:012d}/attempt=a{epoch}"
+        spark.createDataFrame(rows, "Akaun string, Jumlah decimal(20,2)").write.parquet(f"{out}/{tag}")
+        commit(spark, out, tag)
+    report = sreports.current_report(spark, out, ["Akaun"])
+    assert dict(report.collect()) == {"a": None, "b": D("2.00")}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report.explain()
+    assert " HashAggregate(key=[Akaun" in plan.getvalue().replace(") ", " ") and "SortAggregate(key=[Akaun" not in plan.getvalue()
+
+
 HEADER = ["Tarikh", "Keterangan", "Kategori", "Akaun", "Wang", "Jumlah"]
 
 
