@@ -19,12 +19,15 @@ END, RARE, START = 0, 1, IDS
 WIDTH, WINDOW, STEP = 32, 40, 32
 # How many sightings of an id the shares over all ids weigh as much as.
 PAIR_WEIGHT = 20
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+# Which positions of a window each of them sees.
+_SEEN = np.tri(WINDOW, dtype=np.float32)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _shares(x: np.ndarray) -> np.ndarray:
+    """Each row's exponentials by their sum; the model's logits are too small to overflow."""
+    e = np.exp(np.minimum(x, 80, out=x), out=x)
+    e /= (e @ np.ones(x.shape[-1], np.float32))[:, None]
+    return e
 
 
 def _log_sum(x: np.ndarray) -> np.ndarray:
@@ -58,16 +61,16 @@ class AttentionModel:
         w = {k: (rng.standard_normal(s) * (0.3 if k == "e" else 0.02 if k in "cu" else 0.1)).astype(np.float32) for k, s in shapes.items()}
         return AttentionModel(w | {"cb": np.zeros(GROUP, np.float32), "ub": np.zeros((GROUP, GROUP), np.float32)}, groups, members)
 
-    def _attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        w = self.w
-        x = w["e"][ids] + w["p"]
-        q, k, v = x @ (w["q"] / np.float32(WIDTH**0.5)), x @ w["k"], x @ w["v"]
-        a = q @ k.transpose(0, 2, 1) + _MASK
-        a -= a.max(axis=-1, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(axis=-1, keepdims=True)
+    def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        w, shape = self.w, (-1, WINDOW, WIDTH)
+        x = (w["e"].take(before, axis=0) + w["p"]).reshape(-1, WIDTH)
+        q, k, v = ((x @ m).reshape(shape) for m in (w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]))
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= _SEEN
+        a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
         z = a @ v
-        return x, q, k, v, a, z, x + z @ w["o"]
+        return x.reshape(shape), q, k, v, a, z, (x + z.reshape(-1, WIDTH) @ w["o"]).reshape(shape)
 
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function from windows of ids, with those before them, to the natural log probability of each window's last ``STEP`` ids.
@@ -79,7 +82,7 @@ class AttentionModel:
         to_key, to_value = w["q"] @ w["k"].T / np.float32(WIDTH**0.5), w["v"] @ w["o"]
         asks, asks_at = w["e"] @ to_key, w["p"] @ to_key
         gives, gives_at = w["e"] @ to_value, w["p"] @ to_value
-        seen = np.exp(_MASK[skip:])
+        seen = _SEEN[skip:]
         group_base, member_base = self.groups + w["cb"], (self.members + w["ub"]).reshape(-1, GROUP)
 
         def score(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -115,30 +118,57 @@ class AttentionModel:
 
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
-        w, d = self.w, {k: np.zeros_like(v) for k, v in self.w.items()}
+        w, d, shape = self.w, {}, (-1, WINDOW, WIDTH)
         x, q, k, v, a, z, h = self._attend(before)
-        flat, last, (group, member) = h.reshape(-1, WIDTH), before.ravel(), np.divmod(ids.ravel(), GROUP)
-        dc = np.exp(_log_softmax(flat @ w["c"] + w["cb"] + self.groups[last]))
-        dc[np.arange(len(dc)), group] -= 1
+        x, z, h = (part.reshape(-1, WIDTH) for part in (x, z, h))
+        # Positions are put in the order of their next id's group, so that each group's members are one slice.
+        last, (group, member) = before.ravel(), np.divmod(ids.ravel(), GROUP)
+        order = np.argsort(group.astype(np.int8), kind="stable")
+        h, last, group, member, at = h.take(order, axis=0), last[order], group[order], member[order], np.arange(len(order))
+        dc = _shares(h @ w["c"] + w["cb"] + self.groups.take(last, axis=0))
+        dc[at, group] -= 1
         dh = dc @ w["c"].T
-        d["c"], d["cb"] = flat.T @ dc, dc.sum(axis=0)
-        for g in np.unique(group):
-            at = np.flatnonzero(group == g)
-            du = np.exp(_log_softmax(flat[at] @ w["u"][g] + w["ub"][g] + self.members[last[at], g]))
-            du[np.arange(len(at)), member[at]] -= 1
-            dh[at] += du @ w["u"][g].T
-            d["u"][g], d["ub"][g] = flat[at].T @ du, du.sum(axis=0)
-        dh = dh.reshape(h.shape)
-        outer = lambda left, right: left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
-        dz = dh @ w["o"].T
+        d["c"], d["cb"] = h.T @ dc, dc.sum(axis=0)
+        du = self.members.reshape(-1, GROUP).take(last * GROUP + group, axis=0)
+        d["u"], d["ub"] = np.zeros_like(w["u"]), np.zeros_like(w["ub"])
+        ends = np.cumsum(np.bincount(group, minlength=GROUP))
+        slices = [(g, slice(start, end)) for g, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+        for g, part in slices:
+            du[part] += h[part] @ w["u"][g] + w["ub"][g]
+        du = _shares(du)
+        du[at, member] -= 1
+        for g, part in slices:
+            dh[part] += du[part] @ w["u"][g].T
+            d["u"][g], d["ub"][g] = h[part].T @ du[part], du[part].sum(axis=0)
+        dx = np.empty_like(dh)
+        dx[order] = dh
+        d["o"] = z.T @ dx
+        dz = (dx @ w["o"].T).reshape(shape)
         da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
-        dq, dk, dv = ds @ k / np.float32(WIDTH**0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-        d["o"], d["q"], d["k"], d["v"] = outer(z, dh), outer(x, dq), outer(x, dk), outer(x, dv)
-        dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-        d["p"] = dx.sum(axis=0)
-        np.add.at(d["e"], before.ravel(), dx.reshape(-1, WIDTH))
-        return {name: g / ids.size for name, g in d.items()}
+        da -= ((da * a).reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
+        da *= a
+        for name, g in (("q", da @ k * np.float32(WIDTH**-0.5)), ("k", da.transpose(0, 2, 1) @ q), ("v", a.transpose(0, 2, 1) @ dz)):
+            g = g.reshape(-1, WIDTH)
+            d[name] = x.T @ g
+            dx += g @ w[name].T
+        d["p"] = dx.reshape(shape).sum(axis=0)
+        order = np.argsort(before.ravel().astype(np.int16), kind="stable")
+        seen, first = np.unique(before.ravel()[order], return_index=True)
+        d["e"] = np.zeros_like(w["e"])
+        d["e"][seen] = np.add.reduceat(dx.take(order, axis=0), first, axis=0)
+        return {name: g / np.float32(ids.size) for name, g in d.items()}
+
+
+def separate_windows(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``sequences`` laid end to end and cut into windows, each id in one: those before them, and the ids.
+
+    The last window begins earlier if it would be too short; a text's end and ``START`` tell the texts apart.
+    """
+    ids, before = np.concatenate(sequences), preceding(sequences)
+    ids, before = (np.resize(x, max(len(x), WINDOW)) for x in (ids, before))
+    start = np.minimum(np.arange(0, len(ids), WINDOW), len(ids) - WINDOW)
+    at = start[:, None] + np.arange(WINDOW)
+    return before[at], ids[at]
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,15 +200,26 @@ def pair_counts(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def train(model: AttentionModel, before: np.ndarray, ids: np.ndarray, steps: int = 700, batch: int = 64, rate: float = 4e-3) -> AttentionModel:
-    """Continue training on windows by the Adam method; the same windows give the same model."""
-    model, rng = AttentionModel({k: v.copy() for k, v in model.w.items()}, model.groups, model.members), np.random.default_rng(4)
+    """Continue training on windows drawn at random; the same windows give the same model."""
+    rng = np.random.default_rng(4)
+    return _descend(model, before, ids, [rng.integers(0, len(ids), batch) for _ in range(steps if len(ids) else 0)], rate)
+
+
+def train_on_all(model: AttentionModel, before: np.ndarray, ids: np.ndarray, batch: int = 256, rate: float = 2e-3) -> AttentionModel:
+    """Continue training on every window once, in random order."""
+    order = np.random.default_rng(4).permutation(len(ids))
+    return _descend(model, before, ids, [order[k : k + batch] for k in range(0, len(ids), batch)], rate)
+
+
+def _descend(model: AttentionModel, before: np.ndarray, ids: np.ndarray, batches: list[np.ndarray], rate: float) -> AttentionModel:
+    """One step of the Adam method for each batch of windows."""
+    model = AttentionModel({k: v.copy() for k, v in model.w.items()}, model.groups, model.members)
     mean, square = ({k: np.zeros_like(v) for k, v in model.w.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(ids) else 1):
-        chosen = rng.integers(0, len(ids), batch)
+    for step, chosen in enumerate(batches, 1):
         for k, g in model.gradients(before[chosen], ids[chosen]).items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
-            size = np.float32(rate * (1 - step / (steps + 1)) / (1 - 0.9**step))
+            size = np.float32(rate * (1 - step / (len(batches) + 1)) / (1 - 0.9**step))
             model.w[k] -= size * mean[k] / (np.sqrt(square[k] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
     return model
 

@@ -3,10 +3,9 @@
 The baseline counts every word of the training documents with Spark.  The
 words met most often go to every task; the others are looked up by a join.
 Texts are encoded once.  The model's subwords, and how often each follows each other one,
-are counted over all training documents.  Attention learns from windows drawn
-from all of them: first a bounded number in one place, then a share that grows with the
-corpus in many tasks, whose weights are averaged.  Every whole text gets its
-log probability.
+are counted over all training documents.  Attention starts from a bounded number of
+windows and then learns from every training text, in many tasks whose weights are
+averaged.  Every whole text gets its log probability.
 """
 
 from __future__ import annotations
@@ -30,10 +29,12 @@ from sparkledger.session import ship_to_workers
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words sent to every task, and words held in a task's tables.
+# Words sent to every task, and words that a task counts at a time.
 COMMON_WORDS, HELD_WORDS = 100_000, 400_000
-# Windows that attention starts from, and for each learning task after that; a corpus with more gives this share of its windows.
-FIRST_WINDOWS, LEARNER_WINDOWS, WINDOW_SHARE, MAX_LEARNERS = 20_000, 20_000, 1 / 64, 64
+# Windows that attention starts from, and windows that a learning task mixes at a time.
+FIRST_WINDOWS, LEARNER_WINDOWS = 20_000, 20_000
+# Tasks that add up what the learning tasks found.
+ADDERS = 8
 # Ids whose pairs are counted at once.
 COUNTED_IDS = 1 << 20
 
@@ -48,32 +49,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
 
 
-def subword_encoder(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
-    """A function from a word to its subword ids."""
+def subword_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], list[int]]:
+    """A function from words to their subword ids."""
     import tiktoken
 
     encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda word: encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))
-
-
-def word_reader(
-    encode: Callable[[bytes], list[int]], known: dict[int, int], common: dict[bytes, float]
-) -> Callable[[bytes], tuple[bytes, float | None]]:
-    """A function from a word to the model's ids as bytes, and its value in ``common`` if it has one.
-
-    The empty word stands for a text's end.
-    """
-    held: dict[bytes, tuple[bytes, float | None]] = {}
-
-    def read(word: bytes) -> tuple[bytes, float | None]:
-        if (found := held.get(word)) is None:
-            if len(held) >= HELD_WORDS:
-                held.clear()
-            ids = [known.get(i, am.RARE) for i in encode(word)] if word else [am.END]
-            found = held[word] = (np.array(ids, np.uint16).tobytes(), common.get(word))
-        return found
-
-    return read
+    return lambda words: encoding.encode_ordinary(b" ".join([b"", *words]).decode("utf-8", "replace"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -100,7 +81,7 @@ def common_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> dict[int, int
         encode, found = subword_encoder(ranks), Counter()
         for batch in batches:
             for word, n in zip(batch["word"], batch["n"]):
-                for i in encode(bytes(word)) if word else ():
+                for i in encode([bytes(word)]) if word else ():
                     found[i] += n
         yield pd.DataFrame({"id": list(found), "n": list(found.values())}, dtype="int64")
 
@@ -158,39 +139,55 @@ def _sampled_windows(encoded: DataFrame, share: float) -> DataFrame:
     return encoded.select("row", "ids").mapInArrow(sample, "pick double, window binary")
 
 
-def _trained(model: am.AttentionModel, windows: list[bytes], **how) -> am.AttentionModel:
-    both = np.frombuffer(b"".join(windows), np.uint16).astype(np.int64).reshape(-1, 2 * am.WINDOW)
-    return am.train(model, both[:, : am.WINDOW], both[:, am.WINDOW :], **how)
-
+def learn_from_all(encoded: DataFrame, start: am.AttentionModel) -> tuple[am.AttentionModel, int]:
+    """``start`` after learning from every id of ``encoded`` (``ids``) once, and the number of ids.
 
-def train_model(encoded: DataFrame) -> am.AttentionModel:
-    """A model of all texts in ``encoded`` (``row``, ``ids``)."""
-    pairs = count_pairs(encoded)
-    expected = max(int(pairs.sum()) / am.STEP, 1)
-    windows = stored(_sampled_windows(encoded, min(1.0, max(WINDOW_SHARE, 2 * FIRST_WINDOWS / expected))), "model-windows")
-    n = windows.count()
-    first = windows.filter(F.col("pick") < FIRST_WINDOWS / max(n, 1)).orderBy("pick", "window").collect()
-    start = _trained(am.AttentionModel.fresh(pairs), [r.window for r in first])
+    Each task goes on from ``start`` with its own texts; the mean of their weights counts.
+    """
+    names = sorted(start.w)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = start, 0
+        model, seen, held, size = start, 0, [], 0
+        for ids in (ids for batch in batches for ids in _sequences(batch.column(0))):
+            held.append(ids)
+            size += len(ids)
+            if size >= LEARNER_WINDOWS * am.WINDOW:
+                model, seen, held, size = am.train_on_all(model, *am.separate_windows(held)), seen + size, [], 0
+        if held:
+            model, seen = am.train_on_all(model, *am.separate_windows(held)), seen + size
+        if seen:
+            yield row(seen, seen * np.concatenate([model.w[k].ravel() for k in names]).astype(float))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, total = 0, 0.0
         for batch in batches:
-            model = _trained(model, batch.column(0).to_pylist(), steps=1 + len(batch) // 64, rate=1e-3)
-            seen += len(batch)
+            for n, weights in zip(*(column.to_pylist() for column in batch.columns)):
+                seen, total = seen + n, total + np.frombuffer(weights)
         if seen:
-            flat = np.concatenate([model.w[k].ravel() for k in sorted(model.w)]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["n", "weights"])
+            yield row(seen, total)
+
+    def row(n: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.tobytes()], pa.binary())], ["n", "weights"])
+
+    schema = "n long, weights binary"
+    sums = encoded.select("ids").mapInArrow(learn, schema).repartition(ADDERS).mapInArrow(add, schema).collect()
+    if not sums:
+        return start, 0
+    n = sum(r.n for r in sums)
+    mean = (sum(np.frombuffer(r.weights) for r in sums) / n).astype(np.float32)
+    parts = np.split(mean, np.cumsum([start.w[k].size for k in names])[:-1])
+    weights = {k: part.reshape(start.w[k].shape) for k, part in zip(names, parts)}
+    return am.AttentionModel(weights, start.groups, start.members), n
 
-    learners = min(MAX_LEARNERS, n // LEARNER_WINDOWS)
-    if learners < 3:
-        return start
-    spread = windows.repartition(learners, "pick").sortWithinPartitions("pick").select("window")
-    learned = spread.mapInArrow(learn, "n long, weights binary").collect()
-    mean = sum(r.n * np.frombuffer(r.weights, np.float32).astype(float) for r in learned) / sum(r.n for r in learned)
-    cuts = np.cumsum([start.w[k].size for k in sorted(start.w)])[:-1]
-    for k, part in zip(sorted(start.w), np.split(mean.astype(np.float32), cuts)):
-        start.w[k] = part.reshape(start.w[k].shape)
-    return start
+
+def train_model(encoded: DataFrame) -> am.AttentionModel:
+    """A model of all texts in ``encoded`` (``row``, ``ids``)."""
+    pairs = count_pairs(encoded)
+    share = min(1.0, 2 * FIRST_WINDOWS * am.STEP / max(int(pairs.sum()), 1))
+    first = _sampled_windows(encoded, share).orderBy("pick", "window").limit(FIRST_WINDOWS).collect()
+    both = np.frombuffer(b"".join(r.window for r in first), np.uint16).astype(np.int64).reshape(-1, 2 * am.WINDOW)
+    start = am.train(am.AttentionModel.fresh(pairs), both[:, : am.WINDOW], both[:, am.WINDOW :])
+    return learn_from_all(encoded, start)[0]
 
 
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = None) -> DataFrame:
@@ -214,14 +211,17 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     rare_log = -math.log(max(len(ranks) - len(known), 1))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read = word_reader(subword_encoder(ranks), known, common)
+        subwords, ids_of = subword_encoder(ranks), np.full(max(ranks.values()) + 1, am.RARE, np.uint16)
+        ids_of[list(known)] = list(known.values())
         for batch in batches:
             found = []
             for text in batch["text"]:
-                words = [*words_of(text), b""]
-                ids, logs = zip(*map(read, words))
+                words = words_of(text)
+                ids = np.append(ids_of[np.array(subwords(words) if words else [], np.int64)], np.uint16(am.END))
+                words.append(b"")
+                logs = [*map(common.get, words)]
                 others = [w for w, x in zip(words, logs) if x is None] if None in logs else []
-                found.append((len(words), len(words) - len(others), math.fsum(filter(None, logs)), others, b"".join(ids)))
+                found.append((len(words), len(words) - len(others), math.fsum(filter(None, logs)), others, ids.tobytes()))
             columns = pd.DataFrame(found, columns=["n_tokens", "n_common", "common_log", "others", "ids"], index=batch.index)
             yield pd.concat([batch[["doc_id", "held_out"]], columns], axis=1)
 

@@ -7,9 +7,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkledger.llm import attention_model as am
 from sparkledger.llm import text_scores
 from sparkledger.llm.language import held_out
 
@@ -44,3 +46,17 @@ def test_odd_texts_and_no_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"score": F.lit("x"), "row": F.lit(1)})
     _check(rows, text_scores.score_texts(docs, held_out(F.col("doc_id"), 2, 7)).collect())
     assert text_scores.score_texts(docs.limit(0), F.lit(False)).collect() == []
+
+
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    """What follows 8, 9 depends on the id before them, which pairs don't tell; a start from ten windows knows little of it."""
+    monkeypatch.setattr(text_scores, "FIRST_WINDOWS", 10)
+    monkeypatch.setattr(text_scores, "LEARNER_WINDOWS", 500)
+    texts = [np.array([7, 8, 9, 10] * 20 + [0] if k % 2 else [6, 8, 9, 11] * 20 + [0], np.uint16) for k in range(6000)]
+    encoded = spark.createDataFrame([(k, t.tobytes()) for k, t in enumerate(texts)], "row long, ids binary").repartition(2)
+    text_scores.ship_to_workers(am, text_scores)
+    start = am.AttentionModel.fresh(text_scores.count_pairs(encoded))
+    assert text_scores.learn_from_all(encoded, start)[1] == sum(map(len, texts))
+    found = am.sequence_scores(text_scores.train_model(encoded).scorer(), [t.astype(np.int64) for t in texts[:2]])
+    by_pairs = am.sequence_scores(start.scorer(), [t.astype(np.int64) for t in texts[:2]])
+    assert (found > by_pairs / 2).all()
