@@ -85,7 +85,7 @@ def test_current_report_keeps_the_newest_values_without_a_sort(spark):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         report.explain()
-    assert " HashAggregate(key=[Akaun" in plan.getvalue().replace(") ", " ") and "SortAggregate(key=[Akaun" not in plan.getvalue()
+    assert "HashAggregate(keys=[Akaun" in plan.getvalue() and "SortAggregate(key=[Akaun" not in plan.getvalue()
 
 
 HEADER = ["Tarikh", "Keterangan", "Kategori", "Akaun", "Wang", "Jumlah"]
