@@ -88,6 +88,18 @@ def test_current_report_keeps_the_newest_values_without_a_sort(spark):
     assert "HashAggregate(keys=[Akaun" in plan.getvalue() and "SortAggregate(key=[Akaun" not in plan.getvalue()
 
 
+def test_report_state_is_kept_on_disk(spark):
+    work = fresh_work_dir(spark, "report-state")
+    spark.createDataFrame(WAVES[0], LEDGER_SCHEMA).write.parquet(f"{work}/in")
+    before = spark.conf.getAll
+    report = sreports.streaming_net(sreports.ledger_stream(spark, f"{work}/in"))
+    query = sreports.start_report(report, f"{work}/out", f"{work}/ckpt")
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1 and "rocksdbSstFileSize" in state["customMetrics"]
+    assert spark.conf.getAll == before
+
+
 HEADER = ["Tarikh", "Keterangan", "Kategori", "Akaun", "Wang", "Jumlah"]
 
 
