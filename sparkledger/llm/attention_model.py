@@ -61,17 +61,6 @@ class AttentionModel:
         w = {k: (rng.standard_normal(s) * (0.3 if k == "e" else 0.02 if k in "cu" else 0.1)).astype(np.float32) for k, s in shapes.items()}
         return AttentionModel(w | {"cb": np.zeros(GROUP, np.float32), "ub": np.zeros((GROUP, GROUP), np.float32)}, groups, members)
 
-    def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        w, shape = self.w, (-1, WINDOW, WIDTH)
-        x = (w["e"].take(before, axis=0) + w["p"]).reshape(-1, WIDTH)
-        q, k, v = ((x @ m).reshape(shape) for m in (w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]))
-        a = q @ k.transpose(0, 2, 1)
-        np.exp(np.minimum(a, 60, out=a), out=a)
-        a *= _SEEN
-        a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
-        z = a @ v
-        return x.reshape(shape), q, k, v, a, z, (x + z.reshape(-1, WIDTH) @ w["o"]).reshape(shape)
-
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function from windows of ids, with those before them, to the natural log probability of each window's last ``STEP`` ids.
 
@@ -118,17 +107,31 @@ class AttentionModel:
 
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
-        w, d, shape = self.w, {}, (-1, WINDOW, WIDTH)
-        x, q, k, v, a, z, h = self._attend(before)
-        x, z, h = (part.reshape(-1, WIDTH) for part in (x, z, h))
+        w, d, one = self.w, {}, np.ones(before.size, np.float32)
+        # What a position asks for, and what it gives, are one product each: q with k, and v with o.
+        scale = np.float32(WIDTH**-0.5)
+        both = np.concatenate([w["q"] @ w["k"].T * scale, w["v"] @ w["o"]], axis=1)
+        x = w["e"].take(before, axis=0)
+        x += w["p"]
+        flat = x.reshape(-1, WIDTH)
+        made = (flat @ both).reshape(-1, WINDOW, 2 * WIDTH)
+        asks, gives = made[:, :, :WIDTH], made[:, :, WIDTH:]
+        a = asks @ x.transpose(0, 2, 1)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= _SEEN
+        a /= (a.reshape(-1, WINDOW) @ one[:WINDOW]).reshape(-1, WINDOW, 1)
+        given = (a @ gives).reshape(-1, WIDTH)
+        h = flat + given
         # Positions are put in the order of their next id's group, so that each group's members are one slice.
         last, (group, member) = before.ravel(), np.divmod(ids.ravel(), GROUP)
         order = np.argsort(group.astype(np.int8), kind="stable")
         h, last, group, member, at = h.take(order, axis=0), last[order], group[order], member[order], np.arange(len(order))
-        dc = _shares(h @ w["c"] + w["cb"] + self.groups.take(last, axis=0))
+        dc = h @ w["c"]
+        dc += (self.groups + w["cb"]).take(last, axis=0)
+        dc = _shares(dc)
         dc[at, group] -= 1
         dh = dc @ w["c"].T
-        d["c"], d["cb"] = h.T @ dc, dc.sum(axis=0)
+        d["c"], d["cb"] = h.T @ dc, one @ dc
         du = self.members.reshape(-1, GROUP).take(last * GROUP + group, axis=0)
         d["u"], d["ub"] = np.zeros_like(w["u"]), np.zeros_like(w["ub"])
         ends = np.cumsum(np.bincount(group, minlength=GROUP))
@@ -142,16 +145,21 @@ class AttentionModel:
             d["u"][g], d["ub"][g] = h[part].T @ du[part], du[part].sum(axis=0)
         dx = np.empty_like(dh)
         dx[order] = dh
-        d["o"] = z.T @ dx
-        dz = (dx @ w["o"].T).reshape(shape)
-        da = dz @ v.transpose(0, 2, 1)
-        da -= ((da * a).reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
+        # An attention's share of the loss is what it gave times that sum's gradient.
+        dz = dx.reshape(x.shape)
+        da = dz @ gives.transpose(0, 2, 1)
+        da -= np.einsum("ij,ij->i", dx, given).reshape(-1, WINDOW, 1)
         da *= a
-        for name, g in (("q", da @ k * np.float32(WIDTH**-0.5)), ("k", da.transpose(0, 2, 1) @ q), ("v", a.transpose(0, 2, 1) @ dz)):
-            g = g.reshape(-1, WIDTH)
-            d[name] = x.T @ g
-            dx += g @ w[name].T
-        d["p"] = dx.reshape(shape).sum(axis=0)
+        dmade = np.empty_like(made)
+        np.matmul(da, x, out=dmade[:, :, :WIDTH])
+        np.matmul(a.transpose(0, 2, 1), dz, out=dmade[:, :, WIDTH:])
+        dz += da.transpose(0, 2, 1) @ asks
+        dmade = dmade.reshape(-1, 2 * WIDTH)
+        dx += dmade @ both.T
+        dasks, dgives = np.split(flat.T @ dmade, 2, axis=1)
+        d["q"], d["k"] = dasks @ w["k"] * scale, dasks.T @ w["q"] * scale
+        d["v"], d["o"] = dgives @ w["o"].T, w["v"].T @ dgives
+        d["p"] = (one[: len(x)] @ dx.reshape(len(x), -1)).reshape(WINDOW, WIDTH)
         order = np.argsort(before.ravel().astype(np.int16), kind="stable")
         seen, first = np.unique(before.ravel()[order], return_index=True)
         d["e"] = np.zeros_like(w["e"])

@@ -6,6 +6,9 @@ Texts are encoded once.  The model's subwords, and how often each follows each o
 are counted over all training documents.  Attention starts from a bounded number of
 windows and then learns from every training text, in many tasks whose weights are
 averaged.  Every whole text gets its log probability.
+
+Texts are cut into words and encoded a few megabytes at a time, as arrays, and
+each different word of such a part is looked up and spelt once.
 """
 
 from __future__ import annotations
@@ -14,12 +17,11 @@ import base64
 import math
 import os
 import sys
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ from sparkledger.llm import attention_model as am
 from sparkledger.llm.tables import stored
 from sparkledger.session import ship_to_workers
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A piece never goes beyond its word, so that a word is spelt alike everywhere.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+| ?[^\S ]+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words sent to every task, and words that a task counts at a time.
+# Words sent to every task, and counts that a task holds at a time.
 COMMON_WORDS, HELD_WORDS = 100_000, 400_000
 # Windows that attention starts from, and windows that a learning task mixes at a time.
 FIRST_WINDOWS, LEARNER_WINDOWS = 20_000, 20_000
@@ -37,11 +40,42 @@ FIRST_WINDOWS, LEARNER_WINDOWS = 20_000, 20_000
 ADDERS = 8
 # Ids whose pairs are counted at once.
 COUNTED_IDS = 1 << 20
+# Bytes of text that are cut into words at once; a longer text is taken alone.
+PART_BYTES = 4 << 20
+# Bytes as words have them: A to Z in lower case, and a space for any ASCII white space.
+_SIGNS = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5)), np.uint8)
+
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` in a row, each text's end as an empty one, and how many each text has.
 
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of characters other than ASCII white space, with A to Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+    Words are runs of bytes other than ASCII white space, with A to Z in lower case; a null text has none.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    signs = _SIGNS[np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]]
+    bounds = bounds - bounds[0]
+    inside = signs != ord(" ")
+    # A word begins, or has ended, where a text does or white space is on one side only.
+    edge = np.ones(len(signs) + 1, bool)
+    edge[1:-1] = inside[1:] != inside[:-1]
+    edge[bounds] = True
+    edge = np.flatnonzero(edge)
+    begins = edge[:-1][inside[edge[:-1]]]
+    lengths = np.diff(edge)[inside[edge[:-1]]]
+    upto = np.searchsorted(begins, bounds[1:])
+    ends = np.cumsum(np.insert(lengths, upto, 0), dtype=np.int32)
+    words = [None, pa.py_buffer(np.append(np.int32(0), ends)), pa.py_buffer(signs[inside])]
+    return pa.Array.from_buffers(pa.binary(), len(ends), words), np.diff(upto, prepend=0) + 1
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with about :data:`PART_BYTES` of ``text`` at a time."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(size // PART_BYTES)) + 1), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,46 +83,64 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
 
 
-def subword_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], list[int]]:
-    """A function from words to their subword ids."""
+def subword_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """A function from words to the subword ids of all of them, and how many each word has."""
     import tiktoken
 
     encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda words: encoding.encode_ordinary(b" ".join([b"", *words]).decode("utf-8", "replace"))
+    length = np.zeros(max(ranks.values()) + 1, np.int64)
+    length[list(ranks.values())] = [*map(len, ranks)]
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(encoding.encode_ordinary(b" ".join([b"", *words]).decode("utf-8", "replace")), np.int64)
+        ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64)
+        return ids, np.diff(np.searchsorted(np.cumsum(length[ids]), ends, side="right"), prepend=0)
+
+    return encode
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all of ``texts``; each text also counts one end, the empty word."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(words_of(text))
-                counts[b""] += 1
-                if len(counts) > HELD_WORDS:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
 
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        def add_up() -> list[pa.RecordBatch]:
+            sums = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            held.clear()
+            return pa.table({"word": sums["word"], "n": sums["n_sum"]}).combine_chunks().to_batches()
+
+        for part in _parts(batches):
+            held.append(pa.table(words_of(part["text"])[0].value_counts().flatten(), ["word", "n"]))
+            if sum(map(len, held)) > HELD_WORDS:
+                yield from add_up()
+        if held:
+            yield from add_up()
+
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def common_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> dict[int, int]:
     """The model's id for each subword met most often in the words of ``counts``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, found = subword_encoder(ranks), Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, found = subword_encoder(ranks), np.zeros(max(ranks.values()) + 1, np.int64)
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"]):
-                for i in encode([bytes(word)]) if word else ():
-                    found[i] += n
-        yield pd.DataFrame({"id": list(found), "n": list(found.values())}, dtype="int64")
+            batch = batch.filter(pc.greater(pc.binary_length(batch["word"]), 0))
+            ids, k = encode(batch["word"].to_pylist())
+            np.add.at(found, ids, np.repeat(batch["n"].to_numpy(), k))
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["id", "n"])
 
-    sums = counts.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    sums = counts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return {r.id: k for k, r in enumerate(sums.orderBy(F.desc("n"), "id").limit(am.IDS - 2).collect(), start=2)}
 
 
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    """Where parts of these lengths begin, and the end."""
+    return pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+
+
 def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint16).astype(np.int64) for x in column.to_pylist()]
 
@@ -129,11 +181,12 @@ def _sampled_windows(encoded: DataFrame, share: float) -> DataFrame:
             picks, found = [], []
             for row, ids in zip(batch.column(0).to_pylist(), _sequences(batch.column(1))):
                 rng = np.random.default_rng(row)
-                at = am.windows(np.array([len(ids)]))[0]
-                at = at[rng.random(len(at)) < share]
-                both = np.concatenate([am.preceding([ids])[at], ids[at]], axis=1).astype(np.uint16)
-                found += [w.tobytes() for w in both]
-                picks += rng.random(len(at)).tolist()
+                chosen = np.flatnonzero(rng.random(-(-len(ids) // am.STEP)) < share)
+                if len(chosen):
+                    at = am.windows(np.array([len(ids)]))[0][chosen]
+                    both = np.concatenate([am.preceding([ids])[at], ids[at]], axis=1).astype(np.uint16)
+                    found += [w.tobytes() for w in both]
+                    picks += rng.random(len(at)).tolist()
             yield pa.RecordBatch.from_arrays([pa.array(picks, pa.float64()), pa.array(found, pa.binary())], ["pick", "window"])
 
     return encoded.select("row", "ids").mapInArrow(sample, "pick double, window binary")
@@ -210,23 +263,39 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     # A rare subword is any of those without an id, all equally likely.
     rare_log = -math.log(max(len(ranks) - len(known), 1))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, ids_of = subword_encoder(ranks), np.full(max(ranks.values()) + 1, am.RARE, np.uint16)
         ids_of[list(known)] = list(known.values())
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                words = words_of(text)
-                ids = np.append(ids_of[np.array(subwords(words) if words else [], np.int64)], np.uint16(am.END))
-                words.append(b"")
-                logs = [*map(common.get, words)]
-                others = [w for w, x in zip(words, logs) if x is None] if None in logs else []
-                found.append((len(words), len(words) - len(others), math.fsum(filter(None, logs)), others, ids.tobytes()))
-            columns = pd.DataFrame(found, columns=["n_tokens", "n_common", "common_log", "others", "ids"], index=batch.index)
-            yield pd.concat([batch[["doc_id", "held_out"]], columns], axis=1)
+        for part in _parts(batches):
+            words, n = words_of(part["text"])
+            words = words.dictionary_encode()
+            at, different = words.indices.to_numpy(), words.dictionary.to_pylist()
+            text = np.repeat(np.arange(len(n)), n)
+            logs = np.array([common.get(w, np.nan) for w in different])
+            other = np.isnan(logs)[at]
+            n_other = np.bincount(text[other], minlength=len(n))
+            others = pa.ListArray.from_arrays(_offsets(n_other), words.dictionary.take(pa.array(at[other])))
+            # The ids of each different word, then of all words; the empty word is a text's end.
+            end = different.index(b"")
+            spelt, k = subwords(different[:end] + different[end + 1 :])
+            spelt, k = np.insert(ids_of[spelt], k[:end].sum(), am.END), np.insert(k, end, 1)
+            size = k[at]
+            first = (np.cumsum(k) - k)[at] - (np.cumsum(size) - size)
+            ids = spelt[np.repeat(first, size) + np.arange(size.sum())]
+            bounds = _offsets(2 * np.bincount(text, size, len(n)).astype(np.int64))
+            columns = {
+                "doc_id": part["doc_id"].cast(pa.int64()),
+                "held_out": part["held_out"],
+                "n_tokens": pa.array(n),
+                "n_common": pa.array(n - n_other),
+                "common_log": pa.array(np.bincount(text, np.nan_to_num(logs)[at], len(n))),
+                "others": others,
+                "ids": pa.Array.from_buffers(pa.binary(), len(n), [None, bounds.buffers()[1], pa.py_buffer(ids)]),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_common long, common_log double, others array<binary>, ids binary"
-    encoded = stored(rows.mapInPandas(encode, schema).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    encoded = stored(rows.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     scorer = train_model(encoded.filter(~F.col("held_out"))).scorer()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,15 @@ def test_attention_learns_from_every_text(spark, monkeypatch):
     found = am.sequence_scores(text_scores.train_model(encoded).scorer(), [t.astype(np.int64) for t in texts[:2]])
     by_pairs = am.sequence_scores(start.scorer(), [t.astype(np.int64) for t in texts[:2]])
     assert (found > by_pairs / 2).all()
+
+
+def test_words_are_cut_and_spelt_together_as_each_alone():
+    """Also beside white space that isn't ASCII, and for a part that begins within an array."""
+    texts = ["left out", None, "", " Ab  c\x0b\xa0D\xa0 \xa0x", "\n \t", "\x1c y", "É 中文 it's", ""]
+    words, n = text_scores.words_of(pa.array(texts)[1:])
+    expected = [[*(text or "").encode().lower().split(), b""] for text in texts[1:]]
+    assert words.to_pylist() == sum(expected, []) and n.tolist() == [*map(len, expected)]
+    encode = text_scores.subword_encoder(text_scores.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], text_scores.RANKS_FILE)))
+    several = [word for word in words.to_pylist() if word]
+    ids, k = encode(several)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(k)[:-1])] == [encode([word])[0].tolist() for word in several]
