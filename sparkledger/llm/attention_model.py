@@ -61,6 +61,22 @@ class AttentionModel:
         w = {k: (rng.standard_normal(s) * (0.3 if k == "e" else 0.02 if k in "cu" else 0.1)).astype(np.float32) for k, s in shapes.items()}
         return AttentionModel(w | {"cb": np.zeros(GROUP, np.float32), "ub": np.zeros((GROUP, GROUP), np.float32)}, groups, members)
 
+    def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        w = self.w
+        # What a position asks for, and what it gives, are one product each: q with k, and v with o.
+        scale = np.float32(WIDTH**-0.5)
+        both = np.concatenate([w["q"] @ w["k"].T * scale, w["v"] @ w["o"]], axis=1)
+        x = w["e"].take(before, axis=0)
+        x += w["p"]
+        made = (x.reshape(-1, WIDTH) @ both).reshape(-1, WINDOW, 2 * WIDTH)
+        asks, gives = made[:, :, :WIDTH], made[:, :, WIDTH:]
+        a = asks @ x.transpose(0, 2, 1)
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a *= _SEEN
+        a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
+        given = a @ gives
+        return both, x, asks, gives, a, given, x + given
+
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function from windows of ids, with those before them, to the natural log probability of each window's last ``STEP`` ids.
 
@@ -108,20 +124,8 @@ class AttentionModel:
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
         w, d, one = self.w, {}, np.ones(before.size, np.float32)
-        # What a position asks for, and what it gives, are one product each: q with k, and v with o.
-        scale = np.float32(WIDTH**-0.5)
-        both = np.concatenate([w["q"] @ w["k"].T * scale, w["v"] @ w["o"]], axis=1)
-        x = w["e"].take(before, axis=0)
-        x += w["p"]
-        flat = x.reshape(-1, WIDTH)
-        made = (flat @ both).reshape(-1, WINDOW, 2 * WIDTH)
-        asks, gives = made[:, :, :WIDTH], made[:, :, WIDTH:]
-        a = asks @ x.transpose(0, 2, 1)
-        np.exp(np.minimum(a, 60, out=a), out=a)
-        a *= _SEEN
-        a /= (a.reshape(-1, WINDOW) @ one[:WINDOW]).reshape(-1, WINDOW, 1)
-        given = (a @ gives).reshape(-1, WIDTH)
-        h = flat + given
+        both, x, asks, gives, a, given, h = self._attend(before)
+        flat, given, h = (part.reshape(-1, WIDTH) for part in (x, given, h))
         # Positions are put in the order of their next id's group, so that each group's members are one slice.
         last, (group, member) = before.ravel(), np.divmod(ids.ravel(), GROUP)
         order = np.argsort(group.astype(np.int8), kind="stable")
@@ -150,13 +154,14 @@ class AttentionModel:
         da = dz @ gives.transpose(0, 2, 1)
         da -= np.einsum("ij,ij->i", dx, given).reshape(-1, WINDOW, 1)
         da *= a
-        dmade = np.empty_like(made)
+        dmade = np.empty((*x.shape[:2], 2 * WIDTH), x.dtype)
         np.matmul(da, x, out=dmade[:, :, :WIDTH])
         np.matmul(a.transpose(0, 2, 1), dz, out=dmade[:, :, WIDTH:])
         dz += da.transpose(0, 2, 1) @ asks
         dmade = dmade.reshape(-1, 2 * WIDTH)
         dx += dmade @ both.T
         dasks, dgives = np.split(flat.T @ dmade, 2, axis=1)
+        scale = np.float32(WIDTH**-0.5)
         d["q"], d["k"] = dasks @ w["k"] * scale, dasks.T @ w["q"] * scale
         d["v"], d["o"] = dgives @ w["o"].T, w["v"].T @ dgives
         d["p"] = (one[: len(x)] @ dx.reshape(len(x), -1)).reshape(WINDOW, WIDTH)
