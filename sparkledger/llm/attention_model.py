@@ -7,6 +7,7 @@ prediction at the square root of the number of ids.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,19 +22,39 @@ WIDTH, WINDOW, STEP = 32, 40, 32
 PAIR_WEIGHT = 20
 # Which positions of a window each of them sees.
 _SEEN = np.tri(WINDOW, dtype=np.float32)
+_ONE_EACH = np.eye(GROUP, dtype=np.float32)
+# Rows of a product at most: small ones take half the time a row.
+ROWS = 512
+
+
+def _exp(x: np.ndarray, most: float, out: np.ndarray | None = None) -> np.ndarray:
+    """Exponentials, of ``most`` where ``x`` is larger; the model's logits rarely are."""
+    return np.exp(np.minimum(x, most) if x.size and x.max() > most else x, out=out)
 
 
 def _shares(x: np.ndarray) -> np.ndarray:
-    """Each row's exponentials by their sum; the model's logits are too small to overflow."""
-    e = np.exp(np.minimum(x, 80, out=x), out=x)
+    """Each row's exponentials by their sum."""
+    e = _exp(x, 80, out=x)
     e /= (e @ np.ones(x.shape[-1], np.float32))[:, None]
     return e
 
 
 def _log_sum(x: np.ndarray) -> np.ndarray:
-    """Of the exponentials in each row; the model's logits are too small to overflow."""
-    e = np.minimum(x, 80)
-    return np.log(np.exp(e, out=e) @ np.ones(x.shape[-1], np.float32))
+    """Of the exponentials in each row."""
+    return np.log(_exp(x, 80) @ np.ones(x.shape[-1], np.float32))
+
+
+def _by_group(group: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts equal groups together, and each group's slices of it."""
+    ends = np.cumsum(np.bincount(group, minlength=GROUP)).tolist()
+    slices = [(g, slice(k, min(k + ROWS, end))) for g, (start, end) in enumerate(zip([0, *ends], ends)) for k in range(start, end, ROWS)]
+    return np.argsort(group.astype(np.int8), kind="stable"), slices
+
+
+def _summed_product(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``x.T @ y`` over all windows' positions, a few windows at a time."""
+    x, y = (part.reshape(-1, math.gcd(len(x), 8) * WINDOW, part.shape[-1]) for part in (x, y))
+    return (x.transpose(0, 2, 1) @ y).sum(axis=0)
 
 
 @dataclass
@@ -62,20 +83,22 @@ class AttentionModel:
         return AttentionModel(w | {"cb": np.zeros(GROUP, np.float32), "ub": np.zeros((GROUP, GROUP), np.float32)}, groups, members)
 
     def _attend(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each position knows, last, and the steps to it."""
         w = self.w
         # What a position asks for, and what it gives, are one product each: q with k, and v with o.
-        scale = np.float32(WIDTH**-0.5)
-        both = np.concatenate([w["q"] @ w["k"].T * scale, w["v"] @ w["o"]], axis=1)
+        to_key, to_value = w["q"] @ w["k"].T * np.float32(WIDTH**-0.5), w["v"] @ w["o"]
         x = w["e"].take(before, axis=0)
         x += w["p"]
-        made = (x.reshape(-1, WIDTH) @ both).reshape(-1, WINDOW, 2 * WIDTH)
-        asks, gives = made[:, :, :WIDTH], made[:, :, WIDTH:]
-        a = asks @ x.transpose(0, 2, 1)
-        np.exp(np.minimum(a, 60, out=a), out=a)
+        across = np.ascontiguousarray(x.transpose(0, 2, 1))
+        asks = x @ to_key
+        a = asks @ across
+        _exp(a, 60, out=a)
         a *= _SEEN
         a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, WINDOW, 1)
-        given = a @ gives
-        return both, x, asks, gives, a, given, x + given
+        met = a @ x
+        h = met @ to_value
+        h += x
+        return to_key, to_value, x, across, asks, a, met, h
 
     def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function from windows of ids, with those before them, to the natural log probability of each window's last ``STEP`` ids.
@@ -96,26 +119,24 @@ class AttentionModel:
             x += w["p"]
             a = asks.take(last, axis=0).reshape(-1, STEP, WIDTH)
             a += asks_at[skip:]
-            a = a @ x.transpose(0, 2, 1)
-            np.exp(np.minimum(a, 60, out=a), out=a)
+            a = a @ np.ascontiguousarray(x.transpose(0, 2, 1))
+            _exp(a, 60, out=a)
             a *= seen
             given = gives.take(before, axis=0)
             given += gives_at
             h = a @ given
             h /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, STEP, 1)
             h += x[:, skip:]
+            logits = (h @ w["c"]).reshape(-1, GROUP)
             h = h.reshape(-1, WIDTH)
             at = np.arange(len(h))
-            logits = h @ w["c"]
             logits += group_base.take(last, axis=0)
             found = logits[at, group] - _log_sum(logits)
-            order = np.argsort(group.astype(np.int8), kind="stable")
-            ends = np.cumsum(np.bincount(group, minlength=GROUP))
+            order, slices = _by_group(group)
             logits = member_base.take(last[order] * GROUP + group[order], axis=0)
             h = h.take(order, axis=0)
-            for g, (start, end) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
-                if end > start:
-                    logits[start:end] += h[start:end] @ w["u"][g]
+            for g, part in slices:
+                logits[part] += h[part] @ w["u"][g]
             found[order] += logits[at, member[order]] - _log_sum(logits)
             return found.reshape(-1, STEP)
 
@@ -123,53 +144,65 @@ class AttentionModel:
 
     def gradients(self, before: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability."""
-        w, d, one = self.w, {}, np.ones(before.size, np.float32)
-        both, x, asks, gives, a, given, h = self._attend(before)
-        flat, given, h = (part.reshape(-1, WIDTH) for part in (x, given, h))
-        # Positions are put in the order of their next id's group, so that each group's members are one slice.
-        last, (group, member) = before.ravel(), np.divmod(ids.ravel(), GROUP)
-        order = np.argsort(group.astype(np.int8), kind="stable")
-        h, last, group, member, at = h.take(order, axis=0), last[order], group[order], member[order], np.arange(len(order))
-        dc = h @ w["c"]
+        w, d, scale = self.w, {}, np.float32(WIDTH**-0.5)
+        to_key, to_value, x, across, asks, a, met, h = self._attend(before)
+        dz = self._output_gradients(d, before, ids, h)
+        # An attention's share of the loss is what it met times that sum's gradient.
+        dmet = dz @ np.ascontiguousarray(to_value.T)
+        da = dmet @ across
+        da -= np.einsum("ij,ij->i", dmet.reshape(-1, WIDTH), met.reshape(-1, WIDTH)).reshape(-1, WINDOW, 1)
+        da *= a
+        dasks = da @ x
+        to_keys, to_values = _summed_product(x, dasks), _summed_product(met, dz)
+        d["q"], d["k"] = to_keys @ w["k"] * scale, to_keys.T @ w["q"] * scale
+        d["v"], d["o"] = to_values @ w["o"].T, w["v"].T @ to_values
+        dx = dz
+        dx += dasks @ np.ascontiguousarray(to_key.T)
+        dx += da.transpose(0, 2, 1) @ asks
+        dx += a.transpose(0, 2, 1) @ dmet
+        d["p"] = (np.ones(len(x), np.float32) @ dx.reshape(len(x), -1)).reshape(WINDOW, WIDTH)
+        # An embedding's gradient is the sum over its id's positions: for each group, a product with ones at their members.
+        group, member = np.divmod(before.ravel(), GROUP)
+        order, slices = _by_group(group)
+        dx, ones = dx.reshape(-1, WIDTH).take(order, axis=0), _ONE_EACH.take(member[order], axis=0)
+        de = np.zeros((GROUP + 1, GROUP, WIDTH), np.float32)
+        for g, part in slices:
+            de[g] += ones[part].T @ dx[part]
+        d["e"] = de.reshape(-1, WIDTH)[: IDS + 1]
+        return {name: g / np.float32(ids.size) for name, g in d.items()}
+
+    def _output_gradients(self, d: dict[str, np.ndarray], before: np.ndarray, ids: np.ndarray, h: np.ndarray) -> np.ndarray:
+        """The gradient of ``h``, what each position knows; those of groups and members go to ``d``."""
+        w = self.w
+        last, (group, member), at = before.ravel(), np.divmod(ids.ravel(), GROUP), np.arange(ids.size)
+        dc = (h @ w["c"]).reshape(-1, GROUP)
         dc += (self.groups + w["cb"]).take(last, axis=0)
         dc = _shares(dc)
         dc[at, group] -= 1
-        dh = dc @ w["c"].T
-        d["c"], d["cb"] = h.T @ dc, one @ dc
-        du = self.members.reshape(-1, GROUP).take(last * GROUP + group, axis=0)
-        d["u"], d["ub"] = np.zeros_like(w["u"]), np.zeros_like(w["ub"])
-        ends = np.cumsum(np.bincount(group, minlength=GROUP))
-        slices = [(g, slice(start, end)) for g, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+        d["cb"] = np.ones(len(dc), np.float32) @ dc
+        dc = dc.reshape(*ids.shape, GROUP)
+        d["c"] = _summed_product(h, dc)
+        dh = dc @ np.ascontiguousarray(w["c"].T)
+        # Positions are put in the order of their next id's group, so that a group's members are few slices.
+        order, slices = _by_group(group)
+        h, group = h.reshape(-1, WIDTH).take(order, axis=0), group[order]
+        du = self.members.reshape(-1, GROUP).take(last[order] * GROUP + group, axis=0)
+        du += w["ub"].take(group, axis=0)
         for g, part in slices:
-            du[part] += h[part] @ w["u"][g] + w["ub"][g]
+            du[part] += h[part] @ w["u"][g]
         du = _shares(du)
-        du[at, member] -= 1
+        du[at, member[order]] -= 1
+        d["u"], d["ub"] = np.zeros_like(w["u"]), np.zeros_like(w["ub"])
+        back, one = np.ascontiguousarray(w["u"].transpose(0, 2, 1)), np.ones(ROWS, np.float32)
         for g, part in slices:
-            dh[part] += du[part] @ w["u"][g].T
-            d["u"][g], d["ub"][g] = h[part].T @ du[part], du[part].sum(axis=0)
-        dx = np.empty_like(dh)
-        dx[order] = dh
-        # An attention's share of the loss is what it gave times that sum's gradient.
-        dz = dx.reshape(x.shape)
-        da = dz @ gives.transpose(0, 2, 1)
-        da -= np.einsum("ij,ij->i", dx, given).reshape(-1, WINDOW, 1)
-        da *= a
-        dmade = np.empty((*x.shape[:2], 2 * WIDTH), x.dtype)
-        np.matmul(da, x, out=dmade[:, :, :WIDTH])
-        np.matmul(a.transpose(0, 2, 1), dz, out=dmade[:, :, WIDTH:])
-        dz += da.transpose(0, 2, 1) @ asks
-        dmade = dmade.reshape(-1, 2 * WIDTH)
-        dx += dmade @ both.T
-        dasks, dgives = np.split(flat.T @ dmade, 2, axis=1)
-        scale = np.float32(WIDTH**-0.5)
-        d["q"], d["k"] = dasks @ w["k"] * scale, dasks.T @ w["q"] * scale
-        d["v"], d["o"] = dgives @ w["o"].T, w["v"].T @ dgives
-        d["p"] = (one[: len(x)] @ dx.reshape(len(x), -1)).reshape(WINDOW, WIDTH)
-        order = np.argsort(before.ravel().astype(np.int16), kind="stable")
-        seen, first = np.unique(before.ravel()[order], return_index=True)
-        d["e"] = np.zeros_like(w["e"])
-        d["e"][seen] = np.add.reduceat(dx.take(order, axis=0), first, axis=0)
-        return {name: g / np.float32(ids.size) for name, g in d.items()}
+            rows = du[part]
+            d["u"][g] += h[part].T @ rows
+            d["ub"][g] += one[: len(rows)] @ rows
+            h[part] = rows @ back[g]
+        place = np.empty_like(order)
+        place[order] = at
+        dh += h.take(place, axis=0).reshape(dh.shape)
+        return dh
 
 
 def separate_windows(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

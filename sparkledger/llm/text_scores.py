@@ -83,7 +83,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
 
 
-def subword_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+def subword_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array | list[bytes]], tuple[np.ndarray, np.ndarray]]:
     """A function from words to the subword ids of all of them, and how many each word has."""
     import tiktoken
 
@@ -91,9 +91,11 @@ def subword_encoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], tuple[np
     length = np.zeros(max(ranks.values()) + 1, np.int64)
     length[list(ranks.values())] = [*map(len, ranks)]
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(encoding.encode_ordinary(b" ".join([b"", *words]).decode("utf-8", "replace")), np.int64)
-        ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64)
+    def encode(words: pa.Array | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = pa.concat_arrays([pa.array([b""], pa.binary()), words if isinstance(words, pa.Array) else pa.array(words, pa.binary())])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), b" ")[0].as_py()
+        ids = encoding.encode_to_numpy(joined.decode("utf-8", "replace"), disallowed_special=()).astype(np.int64)
+        ends = np.cumsum(pc.binary_length(words[1:]).to_numpy() + 1, dtype=np.int64)
         return ids, np.diff(np.searchsorted(np.cumsum(length[ids]), ends, side="right"), prepend=0)
 
     return encode
@@ -127,7 +129,7 @@ def common_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> dict[int, int
         encode, found = subword_encoder(ranks), np.zeros(max(ranks.values()) + 1, np.int64)
         for batch in batches:
             batch = batch.filter(pc.greater(pc.binary_length(batch["word"]), 0))
-            ids, k = encode(batch["word"].to_pylist())
+            ids, k = encode(batch["word"])
             np.add.at(found, ids, np.repeat(batch["n"].to_numpy(), k))
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["id", "n"])
@@ -258,7 +260,8 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
     learned = rows.filter(~F.col("held_out"))
     counts = stored(count_words(learned), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r.word): math.log10(r.n + 1) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    most = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    common, common_logs = pa.array([bytes(r.word) for r in most], pa.binary()), np.array([*(math.log10(r.n + 1) for r in most), np.nan])
     known = common_subwords(counts, ranks)
     # A rare subword is any of those without an id, all equally likely.
     rare_log = -math.log(max(len(ranks) - len(known), 1))
@@ -269,15 +272,15 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = N
         for part in _parts(batches):
             words, n = words_of(part["text"])
             words = words.dictionary_encode()
-            at, different = words.indices.to_numpy(), words.dictionary.to_pylist()
+            at, different = words.indices.to_numpy(), words.dictionary
             text = np.repeat(np.arange(len(n)), n)
-            logs = np.array([common.get(w, np.nan) for w in different])
+            logs = common_logs[pc.fill_null(pc.index_in(different, common), -1).to_numpy()]
             other = np.isnan(logs)[at]
             n_other = np.bincount(text[other], minlength=len(n))
-            others = pa.ListArray.from_arrays(_offsets(n_other), words.dictionary.take(pa.array(at[other])))
+            others = pa.ListArray.from_arrays(_offsets(n_other), different.take(pa.array(at[other])))
             # The ids of each different word, then of all words; the empty word is a text's end.
-            end = different.index(b"")
-            spelt, k = subwords(different[:end] + different[end + 1 :])
+            end = different.index(b"").as_py()
+            spelt, k = subwords(pa.concat_arrays([different[:end], different[end + 1 :]]))
             spelt, k = np.insert(ids_of[spelt], k[:end].sum(), am.END), np.insert(k, end, 1)
             size = k[at]
             first = (np.cumsum(k) - k)[at] - (np.cumsum(size) - size)

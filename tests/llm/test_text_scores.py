@@ -74,3 +74,39 @@ def test_words_are_cut_and_spelt_together_as_each_alone():
     several = [word for word in words.to_pylist() if word]
     ids, k = encode(several)
     assert [part.tolist() for part in np.split(ids, np.cumsum(k)[:-1])] == [encode([word])[0].tolist() for word in several]
+
+
+def test_words_are_encoded_from_an_array_as_from_a_list():
+    encode = text_scores.subword_encoder(text_scores.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], text_scores.RANKS_FILE)))
+    words = ["left", "it's", "中文", "é", "a1b2"]
+    several = [word.encode() for word in words]
+    for found, expected in zip(encode(pa.array(several)[1:]), encode(several[1:])):
+        assert found.tolist() == expected.tolist()
+    assert [part.tolist() for part in encode(pa.array([], pa.binary()))] == [[], []]
+
+
+def _plain_loss(model, w, before, ids):
+    """The mean negative log probability, as the model is defined."""
+    x = w["e"][before] + w["p"]
+    a = np.exp(x @ w["q"] @ (x @ w["k"]).transpose(0, 2, 1) / math.sqrt(am.WIDTH)) * np.tri(am.WINDOW)
+    h = x + a / a.sum(axis=2, keepdims=True) @ x @ w["v"] @ w["o"]
+    group, member = np.divmod(ids, am.GROUP)
+    groups = h @ w["c"] + w["cb"] + model.groups[before]
+    members = np.einsum("bij,bijk->bik", h, w["u"][group]) + w["ub"][group] + model.members[before, group]
+    log_share = lambda logits, at: np.take_along_axis(logits, at[:, :, None], 2)[:, :, 0] - np.log(np.exp(logits).sum(axis=2))
+    return -(log_share(groups, group) + log_share(members, member)).mean()
+
+
+def test_gradients_tell_how_small_changes_move_the_loss():
+    """Also where one group has more positions than are multiplied at once."""
+    rng = np.random.default_rng(0)
+    texts = [np.where(rng.random(n) < 0.9, rng.integers(0, 32, n), rng.integers(0, am.IDS, n)) for n in (700, 3, 150)]
+    before, ids = am.separate_windows(texts)
+    slices = am._by_group(ids.ravel() // am.GROUP)[1]
+    assert max(part.stop - part.start for _, part in slices) == am.ROWS and sum(g == 0 for g, _ in slices) > 1
+    model = am.AttentionModel.fresh(am.pair_counts(np.concatenate(texts), am.preceding(texts)).reshape(am.IDS + 1, am.IDS))
+    w = {name: part.astype(float) for name, part in model.w.items()}
+    for name, gradient in model.gradients(before, ids).items():
+        step = 1e-4 * (gradient / np.abs(gradient).max() + 0.1 * rng.standard_normal(gradient.shape))
+        moved = _plain_loss(model, w | {name: w[name] + step}, before, ids) - _plain_loss(model, w | {name: w[name] - step}, before, ids)
+        assert moved == pytest.approx(2 * (gradient * step).sum(), rel=1e-3), name
